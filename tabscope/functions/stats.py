@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def sample_skewness(g1: Column, n: Column) -> Column:
@@ -101,7 +102,7 @@ def correlation_p_value(r: float, n: int) -> float:
     return t_two_sided_p(t, n - 2)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def correlation_p_value_udf(r: pd.Series, n: pd.Series) -> pd.Series:
     """Vectorised wrapper: one p-value per (r, n) row of a pair table."""
     out = np.empty(len(r))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tabscope.functions.dates import date_parses
 from tabscope.functions.types import col
 from tabscope.operators import columns as ops
+from tabscope.plans import job
 from tabscope.sources.tables import PAYMENTS, raw_tables, read_table
 
 
@@ -23,62 +24,74 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+@job
 def _per_table(spark: SparkSession, base_dir: str, fn) -> DataFrame:
     return _union([fn(df).select(F.lit(name).alias("table_name"), "*")
                    for name, df in raw_tables(spark, base_dir).items()])
 
 
+@job
 def column_stats_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numeric statistics of every integer and float column of card_payments."""
     return ops.numeric_column_stats(read_table(spark, base_dir, PAYMENTS))
 
 
+@job
 def column_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logical type of every column of both raw data sets."""
     return ops.column_types_frame(spark, raw_tables(spark, base_dir))
 
 
+@job
 def missing_by_column(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns of card_payments with missing values, ranked for a chart."""
     return ops.missing_by_column(read_table(spark, base_dir, PAYMENTS))
 
 
+@job
 def value_counts_small_int(spark: SparkSession, base_dir: str) -> DataFrame:
     """Value counts of integer columns with at most 20 distinct values."""
     return _per_table(spark, base_dir, ops.small_int_value_counts)
 
 
+@job
 def top_values_string(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five most frequent values of each text column of card_payments."""
     df = read_table(spark, base_dir, PAYMENTS)
     return ops.top_values(ops.text_value_counts(df), 5)
 
 
+@job
 def string_entropy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct count, mode and Shannon entropy of each text column."""
     return _per_table(spark, base_dir, ops.string_entropy).drop("_pos")
 
 
+@job
 def time_range(spark: SparkSession, base_dir: str) -> DataFrame:
     """Earliest, latest and whole-day span of each timestamp column."""
     return _per_table(spark, base_dir, ops.time_ranges)
 
 
+@job
 def duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole-row duplicates of each raw data set."""
     return _per_table(spark, base_dir, ops.duplicate_summary)
 
 
+@job
 def memory_size(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated bytes per column and per table by a fixed width rule."""
     return _per_table(spark, base_dir, ops.memory_size)
 
 
+@job
 def nested_column_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Array and object columns of card_payments with missing counts and a note."""
     return ops.nested_column_summary(read_table(spark, base_dir, PAYMENTS))
 
 
+@job
 def type_census(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of columns of each logical type in both raw data sets."""
     t = column_types(spark, base_dir)
@@ -92,6 +105,7 @@ def type_census(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("total_columns"))
 
 
+@job
 def column_search(spark: SparkSession, base_dir: str, fragment: str = "ID",
                   logical_type: str = "integer") -> DataFrame:
     """Columns whose lower-cased name contains ``fragment`` and whose logical type matches."""
@@ -101,6 +115,7 @@ def column_search(spark: SparkSession, base_dir: str, fragment: str = "ID",
             .select("table_name", "column_name"))
 
 
+@job
 def eligible_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns of card_payments a user may choose as prediction target.
 
@@ -122,6 +137,7 @@ def eligible_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     return j.select("column_name", "logical_type", eligible.alias("eligible"))
 
 
+@job
 def date_string_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of all rows of each text column that parse as a date."""
     frames = []
@@ -138,6 +154,7 @@ def date_string_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     return _union(frames)
 
 
+@job
 def quick_profile_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct counts and quartiles of card_payments numeric columns, one scan."""
     return ops.approx_numeric_stats(read_table(spark, base_dir, PAYMENTS))

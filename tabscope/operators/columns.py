@@ -253,9 +253,10 @@ def approx_numeric_stats(df: DataFrame, rsd: float = 0.02, accuracy: int = 10000
 
 def top_values(vc: DataFrame, k: int) -> DataFrame:
     """Top ``k`` values per column by count desc, value asc (code-point order)."""
+    from tabscope.operators.evaluate import top_k_per_group
+
     totals = vc.groupBy("column_name").agg(F.sum("cnt").alias("_nn"))
-    w = Window.partitionBy("column_name").orderBy(F.desc("cnt"), F.asc("value"))
-    top = vc.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = top_k_per_group(vc, ["column_name"], [F.desc("cnt"), F.asc("value")], k)
     return top.join(totals, "column_name").select(
         "column_name", F.col("rank").cast("int").alias("rank"), "value",
         F.col("cnt").cast("long").alias("count"),

@@ -125,23 +125,47 @@ class FeatureSpec:
     labels: list[str] | None = None
 
 
-def route_columns(df: DataFrame, target: str, exclude: Sequence[str]) -> tuple[list[str], list[str], dict]:
-    """Numeric and text feature columns plus date columns to expand; booleans,
-    arrays and structs are left out."""
+def feature_columns(df: DataFrame, target: str, exclude: Sequence[str]) -> list[tuple[str, str, str]]:
+    """``(display name, SQL expression, kind)`` of every model feature.
+
+    Timestamps and text columns of which more than 80 % of all rows are dates
+    become five calendar parts; numbers (NaN read as missing) and booleans (as
+    0/1) are numeric; text is categorical; struct fields are taken one by one
+    and lists as their JSON text, as a loaded nested file would be flattened.
+    """
     skip = set(exclude) | {target}
     fields = [f for f in df.schema.fields if f.name not in skip]
-    dates = {f.name: None for f in fields if isinstance(f.dataType, DATETIME_TYPES)}
-    for name in date_text_columns(df.select(*[col(f.name) for f in fields
-                                               if isinstance(f.dataType, T.StringType)])):
-        dates[name] = ALL_DATE_FORMATS
-    numeric = [f.name for f in fields if is_numeric_type(f.dataType) and f.name not in dates]
-    numeric += [f"__dt_{p}_{d}" for d in dates for p in DATE_PARTS]
-    categorical = [f.name for f in fields if isinstance(f.dataType, T.StringType) and f.name not in dates]
-    return numeric, categorical, dates
-
-
-def _date_sql(name: str, formats) -> list[str]:
-    c = quote(name)
+    date_texts = set(date_text_columns(df.select(*[col(f.name) for f in fields
+                                                    if isinstance(f.dataType, T.StringType)])))
+    out: list[tuple[str, str, str]] = []
+
+    def scalar(name: str, sql: str, dt: T.DataType):
+        if isinstance(dt, DATETIME_TYPES):
+            out.extend((f"__dt_{p}_{name}", e, "numeric") for p, e in zip(DATE_PARTS, _date_sql(sql, None)))
+        elif isinstance(dt, T.BooleanType):
+            out.append((name, f"CAST({sql} AS INT)", "numeric"))
+        elif is_numeric_type(dt):
+            out.append((name, f"nanvl(CAST({sql} AS DOUBLE), CAST(NULL AS DOUBLE))", "numeric"))
+        elif isinstance(dt, T.StringType):
+            if name in date_texts:
+                out.extend((f"__dt_{p}_{name}", e, "numeric")
+                           for p, e in zip(DATE_PARTS, _date_sql(sql, ALL_DATE_FORMATS)))
+            else:
+                out.append((name, sql, "text"))
+        elif isinstance(dt, T.ArrayType):
+            out.append((name, f"to_json({sql})", "text"))
+
+    for f in fields:
+        if isinstance(f.dataType, T.StructType):
+            for sub in f.dataType.fields:
+                scalar(f"{f.name}.{sub.name}", f"{quote(f.name)}.{quote(sub.name)}", sub.dataType)
+        else:
+            scalar(f.name, quote(f.name), f.dataType)
+    return out
+
+
+def _date_sql(c: str, formats) -> list[str]:
+    """SQL for the five calendar parts of a timestamp expression or of date text."""
     if formats is None:
         ts = c
     else:
@@ -151,7 +175,7 @@ def _date_sql(name: str, formats) -> list[str]:
         ts = f"coalesce({tries})"
     exprs = {"year": f"year({ts})", "month": f"month({ts})", "day": f"dayofmonth({ts})",
              "dow": f"weekday({ts})", "doy": f"dayofyear({ts})"}
-    return [f"CAST(coalesce({exprs[p]}, 0) AS INT) AS `__dt_{p}_{name}`" for p in DATE_PARTS]
+    return [f"CAST(coalesce({exprs[p]}, 0) AS INT)" for p in DATE_PARTS]
 
 
 def _sql_literal(v) -> str:
@@ -169,51 +193,52 @@ def fit_feature_pipeline(train: DataFrame, target: str, exclude: Sequence[str],
     Output columns: ``features`` (vector) and ``label`` (class index in
     code-point order of the class texts, or the numeric target).
     """
-    numeric, categorical, dates = route_columns(train, target, exclude)
-    date_select = [e for name, fmts in dates.items() for e in _date_sql(name, fmts)]
-    base_sql = "SELECT *" + "".join(", " + e for e in date_select) + " FROM __THIS__"
-    dated = SQLTransformer(statement=base_sql).transform(train)
-    medians = column_quantiles(dated, numeric, [0.5])
-    med = {n: medians[n].get(0.5) for n in numeric}
-    filled = {n: f"coalesce(CAST({quote(n)} AS DOUBLE), {_sql_literal(med[n] if med[n] is not None else 0.0)})"
-              for n in numeric}
-    if scale and numeric:
-        row = dated.select(*[F.expr(filled[n]).alias(f"v{i}") for i, n in enumerate(numeric)]).agg(
-            *[F.avg(f"v{i}").alias(f"m{i}") for i in range(len(numeric))],
-            *[F.stddev_pop(f"v{i}").alias(f"s{i}") for i in range(len(numeric))]).first()
+    feats = feature_columns(train, target, exclude)
+    derive = SQLTransformer(statement="SELECT *" + "".join(
+        f", {e} AS `__f{i}`" for i, (_, e, _) in enumerate(feats)) + " FROM __THIS__")
+    derived = derive.transform(train)
+    num_idx = [i for i, (_, _, k) in enumerate(feats) if k == "numeric"]
+    cat_idx = [i for i, (_, _, k) in enumerate(feats) if k == "text"]
+    medians = column_quantiles(derived, [f"__f{i}" for i in num_idx], [0.5])
+    med = {i: medians[f"__f{i}"].get(0.5) for i in num_idx}
+    filled = {i: f"coalesce(CAST(`__f{i}` AS DOUBLE), {_sql_literal(med[i] if med[i] is not None else 0.0)})"
+              for i in num_idx}
+    num_sql = [filled[i] for i in num_idx]
+    if scale and num_idx:
+        row = derived.select(*[F.expr(filled[i]).alias(f"v{i}") for i in num_idx]).agg(
+            *[F.avg(f"v{i}").alias(f"m{i}") for i in num_idx],
+            *[F.stddev_pop(f"v{i}").alias(f"s{i}") for i in num_idx]).first()
         num_sql = []
-        for i, n in enumerate(numeric):
+        for i in num_idx:
             m, s = row[f"m{i}"] or 0.0, row[f"s{i}"] or 0.0
-            num_sql.append(f"({filled[n]} - {m!r}) / {s!r}" if s > 0 else "0.0")
-    else:
-        num_sql = [filled[n] for n in numeric]
-    modes = column_modes(dated, categorical)
-    cat_sql = [f"coalesce(CAST({quote(c)} AS STRING), {_sql_literal(modes[c])})" for c in categorical]
-    selects = [f"{e} AS `__num_{i}`" for i, e in enumerate(num_sql)]
-    selects += [f"{e} AS `__cat_{i}`" for i, e in enumerate(cat_sql)]
+            num_sql.append(f"({filled[i]} - {m!r}) / {s!r}" if s > 0 else "0.0")
+    modes = column_modes(derived, [f"__f{i}" for i in cat_idx])
+    cat_sql = [f"coalesce(CAST(`__f{i}` AS STRING), {_sql_literal(modes[f'__f{i}'])})" for i in cat_idx]
+    selects = [f"{e} AS `__num_{k}`" for k, e in enumerate(num_sql)]
+    selects += [f"{e} AS `__cat_{k}`" for k, e in enumerate(cat_sql)]
     if task == "regression":
         selects.append(f"CAST({quote(target)} AS DOUBLE) AS `label`")
     else:
         selects.append(f"CAST({quote(target)} AS STRING) AS `__label_text`")
-    inner = "SELECT *" + "".join(", " + e for e in date_select) + " FROM __THIS__"
-    statement = f"SELECT *, {', '.join(selects)} FROM ({inner})"
-    fill_step = SQLTransformer(statement=statement)
-    stages = [fill_step]
-    cat_in = [f"__cat_{i}" for i in range(len(categorical))]
-    prepared = fill_step.transform(train)
+    fill_step = SQLTransformer(statement=f"SELECT *, {', '.join(selects)} FROM __THIS__")
+    stages = [derive, fill_step]
+    cat_in = [f"__cat_{k}" for k in range(len(cat_idx))]
+    prepared = fill_step.transform(derived)
+    numeric = [feats[i][0] for i in num_idx]
+    categorical = [feats[i][0] for i in cat_idx]
     slot_names = list(numeric)
     labels = None
     if cat_in:
-        indexer = StringIndexer(inputCols=cat_in, outputCols=[f"__idx_{i}" for i in range(len(cat_in))],
+        indexer = StringIndexer(inputCols=cat_in, outputCols=[f"__idx_{k}" for k in range(len(cat_in))],
                                 stringOrderType="alphabetAsc", handleInvalid="keep").fit(prepared)
-        encoder = OneHotEncoder(inputCols=[f"__idx_{i}" for i in range(len(cat_in))],
-                                outputCols=[f"__oh_{i}" for i in range(len(cat_in))], dropLast=True)
+        encoder = OneHotEncoder(inputCols=[f"__idx_{k}" for k in range(len(cat_in))],
+                                outputCols=[f"__oh_{k}" for k in range(len(cat_in))], dropLast=True)
         enc_model = encoder.fit(indexer.transform(prepared))
         stages += [indexer, enc_model]
         for c, lab in zip(categorical, indexer.labelsArray):
             slot_names += [f"{c}_{v}" for v in lab]
     assembler = VectorAssembler(
-        inputCols=[f"__num_{i}" for i in range(len(numeric))] + [f"__oh_{i}" for i in range(len(cat_in))],
+        inputCols=[f"__num_{k}" for k in range(len(num_idx))] + [f"__oh_{k}" for k in range(len(cat_in))],
         outputCol="features", handleInvalid="keep")
     stages.append(assembler)
     if task != "regression":
@@ -222,4 +247,4 @@ def fit_feature_pipeline(train: DataFrame, target: str, exclude: Sequence[str],
         labels = list(label_indexer.labels)
         stages.append(label_indexer)
     model = PipelineModel(stages=stages)
-    return model, FeatureSpec(numeric, categorical, dates, slot_names, labels)
+    return model, FeatureSpec(numeric, categorical, {}, slot_names, labels)

@@ -49,9 +49,10 @@ def classifier(name: str, n_train: int, num_classes: int = 2):
     if name == "decision_tree":
         return DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=10, seed=SEED)
     if name in ("random_forest", "catboost"):
-        return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=12, seed=SEED)
+        return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=16, minInstancesPerNode=2,
+                                      seed=SEED)
     if name in ("gradient_boosting", "xgboost", "lightgbm"):
-        gbt = GBTClassifier(maxIter=100, maxDepth=4, stepSize=0.1, seed=SEED)
+        gbt = GBTClassifier(maxIter=200, maxDepth=3, stepSize=0.1, seed=SEED)
         return gbt if num_classes <= 2 else OneVsRest(classifier=gbt, parallelism=8)
     if name == "svm":
         svc = LinearSVC(maxIter=100, regParam=1.0 / max(n_train, 1))

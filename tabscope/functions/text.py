@@ -38,3 +38,9 @@ def csv_field(c: Column, dt: T.DataType, quoted: bool = True) -> Column:
     return F.coalesce(
         F.when(needs, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"')))
         .otherwise(text), F.lit(""))
+
+
+@F.pandas_udf(T.StringType())
+def format_fixed1_udf(values: pd.Series) -> pd.Series:
+    """Fixed-point text with one decimal, rounded as Python formats floats."""
+    return values.map(lambda v: None if pd.isna(v) else format(float(v), ".1f"))

@@ -32,6 +32,14 @@ def numeric_columns(df: DataFrame, limit: int | None = None) -> list[tuple[str,
     return out[:limit] if limit else out
 
 
+def pairwise_corr(a, b):
+    """Pearson r over rows where both sides are present; null when either side
+    is constant there (no division by zero, also under ANSI mode)."""
+    both = a.isNotNull() & b.isNotNull()
+    a2, b2 = F.when(both, a), F.when(both, b)
+    return F.try_divide(F.covar_pop(a2, b2), F.stddev_pop(a2) * F.stddev_pop(b2))
+
+
 def _cleaned(df: DataFrame, cols: Sequence[tuple[str, int]]) -> DataFrame:
     types = {f.name: f.dataType for f in df.schema.fields}
     return df.select(*[clean_numeric(c, types[c]).alias(f"c{p}") for c, p in cols])
@@ -59,7 +67,7 @@ def pearson_pairs(df: DataFrame, cols: Sequence[tuple[str, int]] | None = None)
         aggs = []
         for k, ((_, p1), (_, p2)) in enumerate(chunk):
             a, b = F.col(f"c{p1}"), F.col(f"c{p2}")
-            aggs += [F.count_if(a.isNotNull() & b.isNotNull()).alias(f"n{k}"), F.corr(a, b).alias(f"r{k}")]
+            aggs += [F.count_if(a.isNotNull() & b.isNotNull()).alias(f"n{k}"), pairwise_corr(a, b).alias(f"r{k}")]
         wide = x.agg(*aggs)
         rows = [F.struct(F.lit(c1).alias("column1"), F.lit(c2).alias("column2"), F.lit(p1).alias("pos1"),
                          F.lit(p2).alias("pos2"), F.col(f"n{k}").cast("long").alias("n"),
@@ -175,7 +183,7 @@ def correlation_matrix(df: DataFrame, limit: int = 20) -> DataFrame:
         aggs += [F.count(a).alias(f"n{p}"), F.stddev_pop(a).alias(f"s{p}")]
     pairs = list(combinations(cols, 2))
     for (_, p1), (_, p2) in pairs:
-        aggs.append(F.corr(F.col(f"c{p1}"), F.col(f"c{p2}")).alias(f"r{p1}_{p2}"))
+        aggs.append(pairwise_corr(F.col(f"c{p1}"), F.col(f"c{p2}")).alias(f"r{p1}_{p2}"))
     wide = x.agg(*aggs)
     cells = []
     for c, p in cols:

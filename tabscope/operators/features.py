@@ -186,10 +186,40 @@ def _sql_literal(v) -> str:
     return repr(float(v))
 
 
+MAX_CATEGORIES = 100
+
+
+def _frequent_values(derived: DataFrame, cat_idx: list[int], cat_sql: list[str], k: int) -> dict:
+    """For text features with more than ``k`` distinct values, the ``k`` most
+    frequent (ties by code-point order); other columns map to None."""
+    if not cat_idx:
+        return {}
+    long = derived.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("column_name"), F.expr(e).alias("value")) for i, e in zip(cat_idx, cat_sql)])))
+    from tabscope.operators.evaluate import top_k_per_group
+    from tabscope.operators.quantiles import value_counts
+    vc = value_counts(long, ["column_name"], "value")
+    wide = {r["column_name"]: r["n"] for r in vc.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > k).collect()}
+    if not wide:
+        return {}
+    top = top_k_per_group(vc.where(F.col("column_name").isin(list(wide))), ["column_name"],
+                          [F.desc("cnt"), F.asc("value")], k).collect()
+    out: dict = {}
+    for r in top:
+        out.setdefault(r["column_name"], []).append(r["value"])
+    return out
+
+
 def fit_feature_pipeline(train: DataFrame, target: str, exclude: Sequence[str], task: str,
-                         scale: bool = True) -> tuple[PipelineModel, FeatureSpec]:
+                         scale: bool = True, max_categories: int = MAX_CATEGORIES
+                         ) -> tuple[PipelineModel, FeatureSpec]:
     """Fit the feature steps on the training rows.
 
+    Text features keep at most ``max_categories`` one-hot slots (the most
+    frequent values); rarer values encode as all zeros like unseen ones, which
+    bounds the width that tree learners bin for every row.
+
     Output columns: ``features`` (vector) and ``label`` (class index in
     code-point order of the class texts, or the numeric target).
     """
@@ -214,6 +244,9 @@ def fit_feature_pipeline(train: DataFrame, target: str, exclude: Sequence[str],
             num_sql.append(f"({filled[i]} - {m!r}) / {s!r}" if s > 0 else "0.0")
     modes = column_modes(derived, [f"__f{i}" for i in cat_idx])
     cat_sql = [f"coalesce(CAST(`__f{i}` AS STRING), {_sql_literal(modes[f'__f{i}'])})" for i in cat_idx]
+    vocab = _frequent_values(derived, cat_idx, cat_sql, max_categories)
+    cat_sql = [f"CASE WHEN {e} IN ({', '.join(_sql_literal(v) for v in vocab[i])}) THEN {e} END"
+               if vocab.get(i) is not None else e for i, e in zip(cat_idx, cat_sql)]
     selects = [f"{e} AS `__num_{k}`" for k, e in enumerate(num_sql)]
     selects += [f"{e} AS `__cat_{k}`" for k, e in enumerate(cat_sql)]
     if task == "regression":

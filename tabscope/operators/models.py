@@ -49,7 +49,7 @@ def classifier(name: str, n_train: int, num_classes: int = 2):
     if name == "decision_tree":
         return DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=10, seed=SEED)
     if name in ("random_forest", "catboost"):
-        return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=16, minInstancesPerNode=2,
+        return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=12, minInstancesPerNode=2,
                                       seed=SEED)
     if name in ("gradient_boosting", "xgboost", "lightgbm"):
         gbt = GBTClassifier(maxIter=200, maxDepth=3, stepSize=0.1, seed=SEED)

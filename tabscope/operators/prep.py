@@ -187,8 +187,11 @@ def transform_step(df: DataFrame, step: Step, fitted: dict, target: str | None =
     if op == "one_hot_encode":
         out = df
         for n, cats in fitted["categories"].items():
-            dummies = [F.when(col(n) == F.lit(v), 1).otherwise(0).cast("int").alias(f"{n}_{v}") for v in cats]
-            out = out.select(*[col(c) for c in out.columns if c != n], *dummies)
+            kept = [c for c in out.columns if c != n]
+            names = _unique_names([f"{n}_{v}" for v in cats], kept)
+            dummies = [F.when(col(n) == F.lit(v), 1).otherwise(0).cast("int").alias(name)
+                       for v, name in zip(cats, names)]
+            out = out.select(*[col(c) for c in kept], *dummies)
         return out
     if op == "label_encode":
         out = df
@@ -239,6 +242,20 @@ def transform_step(df: DataFrame, step: Step, fitted: dict, target: str | None =
     return df
 
 
+def _unique_names(wanted: list[str], taken: list[str]) -> list[str]:
+    """Column names that stay distinct when compared without case (Spark's
+    default resolution): a clash gets a numeric suffix."""
+    seen = {t.lower() for t in taken}
+    out = []
+    for name in wanted:
+        candidate, k = name, 2
+        while candidate.lower() in seen:
+            candidate, k = f"{name}__{k}", k + 1
+        seen.add(candidate.lower())
+        out.append(candidate)
+    return out
+
+
 def as_step(spec: dict) -> Step:
     params = {k: v for k, v in spec.items() if k not in ("op", "columns")}
     return Step(spec["op"], spec.get("columns"), params)

@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabscope.functions.text import format_fixed1_udf
 from tabscope.operators import store
 from tabscope.plans import job
 from tabscope.session import dataset_key
@@ -84,8 +85,8 @@ def _num_text(path: str):
 
 
 def _fixed1(path: str):
-    v = F.get_json_object(F.col("result"), path).cast("double")
-    return F.when(v.isNotNull(), F.format_number(v, 1).cast("string"))
+    v = F.get_json_object(F.col("result"), path).try_cast("double")
+    return format_fixed1_udf(v)
 
 
 def profile_summaries(current: DataFrame) -> DataFrame:
@@ -99,11 +100,9 @@ def profile_summaries(current: DataFrame) -> DataFrame:
                      F.concat(F.lit("Quality: "), _num_text("$.quality_score.overall"), F.lit("/100 grade "),
                               F.coalesce(F.get_json_object(r, "$.quality_score.grade"), F.lit("")), F.lit(".")))
     missing = F.when(_fixed1("$.missing_cells_pct").isNotNull(),
-                     F.concat(F.lit("Missing cells: "), F.replace(_fixed1("$.missing_cells_pct"), F.lit(","),
-                                                                   F.lit("")), F.lit("%.")))
+                     F.concat(F.lit("Missing cells: "), _fixed1("$.missing_cells_pct"), F.lit("%.")))
     dups = F.when(_fixed1("$.duplicate_rows_pct").isNotNull(),
-                  F.concat(F.lit("Duplicate rows: "), F.replace(_fixed1("$.duplicate_rows_pct"), F.lit(","),
-                                                                 F.lit("")), F.lit("%.")))
+                  F.concat(F.lit("Duplicate rows: "), _fixed1("$.duplicate_rows_pct"), F.lit("%.")))
     types = F.from_json(F.get_json_object(r, "$.columns"), "array<struct<type:string>>")
     n_num = F.size(F.filter(types, lambda c: c["type"].isin("integer", "float")))
     n_cat = F.size(F.filter(types, lambda c: c["type"].isin("string", "categorical")))
@@ -112,10 +111,9 @@ def profile_summaries(current: DataFrame) -> DataFrame:
         F.lit("Column types: "), n_num.cast("string"), F.lit(" numeric, "), n_cat.cast("string"),
         F.lit(" categorical, "), n_dt.cast("string"), F.lit(" datetime.")))
     task = F.get_json_object(r, "$.target_analysis.task_type")
-    ratio = F.get_json_object(r, "$.target_analysis.imbalance_ratio").cast("double")
+    ratio = F.get_json_object(r, "$.target_analysis.imbalance_ratio").try_cast("double")
     ratio_txt = F.when(ratio.isNotNull() & (ratio != 0),
-                       F.concat(F.lit(" Imbalance ratio: "), F.replace(F.format_number(ratio, 1), F.lit(","),
-                                                                        F.lit("")), F.lit(":1.")))
+                       F.concat(F.lit(" Imbalance ratio: "), format_fixed1_udf(ratio), F.lit(":1.")))
     task_s = F.when(task.isNotNull(), F.concat(F.lit("Task type: "), task, F.lit("."),
                                                F.coalesce(ratio_txt, F.lit(""))))
     msgs = F.from_json(F.get_json_object(r, "$.recommendations"), "array<struct<message:string>>")
@@ -198,7 +196,7 @@ def trained_model_listing(spark: SparkSession, base_dir: str, user_id: int = HIS
     metric = F.when(F.col("task_type") == "regression", F.get_json_object(m, "$.r2")) \
         .when(F.col("task_type").contains("classification"), F.get_json_object(m, "$.accuracy"))
     out = tm.select("model_id", "profile_id", "model_name", "task_type",
-                    F.when(~failed, metric.cast("double")).alias("primary_metric"), failed.alias("failed"),
+                    F.when(~failed, metric.try_cast("double")).alias("primary_metric"), failed.alias("failed"),
                     "training_time_s", "created_at")
     ranked = store.global_positions(out, [-F.unix_micros("created_at"), -F.col("model_id")])
     return ranked.select(F.col("pos").alias("rn"), "model_id", "profile_id", "model_name", "task_type",
@@ -215,10 +213,10 @@ def reprofile_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     pr = F.col("preprocessed_result")
     merged = latest.select(
         "profile_id",
-        F.get_json_object(pr, "$.num_rows").cast("long").alias("num_rows"),
-        F.get_json_object(pr, "$.num_columns").cast("int").alias("num_columns"),
-        F.get_json_object(pr, "$.missing_cells_pct").cast("double").alias("missing_cells_pct"),
-        F.get_json_object("result", "$.quality_score.overall").cast("double").alias("quality_overall"),
+        F.get_json_object(pr, "$.num_rows").try_cast("long").alias("num_rows"),
+        F.get_json_object(pr, "$.num_columns").try_cast("int").alias("num_columns"),
+        F.get_json_object(pr, "$.missing_cells_pct").try_cast("double").alias("missing_cells_pct"),
+        F.get_json_object("result", "$.quality_score.overall").try_cast("double").alias("quality_overall"),
         F.get_json_object("result", "$.quality_score.grade").alias("grade"),
         F.get_json_object("result", "$.target_analysis.target_column").alias("target_column"),
         F.json_array_length("preprocessing_ops").cast("int").alias("ops_count"))

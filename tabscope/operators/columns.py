@@ -65,10 +65,23 @@ def date_probe(df: DataFrame) -> DataFrame:
     return df.agg(*aggs)
 
 
-def column_types(df: DataFrame) -> list[ColumnMeta]:
+def scan_summary(df: DataFrame) -> dict:
+    """One scan: row count, missing cells per column, and per text column its
+    non-null and date-like counts."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, f in enumerate(df.schema.fields):
+        aggs.append(F.count_if(is_missing(f.name, f.dataType)).alias(f"m{i}"))
+        if isinstance(f.dataType, T.StringType):
+            c = col(f.name)
+            aggs.append(F.count(c).alias(f"nn_{i}"))
+            aggs.append(F.count_if(date_parses(c)).alias(f"dt_{i}"))
+    return df.agg(*aggs).first().asDict()
+
+
+def column_types(df: DataFrame, probe: dict | None = None) -> list[ColumnMeta]:
     """Logical type of each column; text columns are promoted to datetime when
     at least 3 non-null values exist and more than 80 % of them are dates."""
-    probe = date_probe(df).first()
+    probe = probe if probe is not None else date_probe(df).first()
     out = []
     for i, f in enumerate(df.schema.fields):
         logical = physical_logical_type(f.dataType)
@@ -162,11 +175,15 @@ def text_value_counts(df: DataFrame, names: Sequence[str] | None = None,
     return value_counts(text_long(df, names, kinds), ["column_name"], "value")
 
 
-def distinct_counts(df: DataFrame) -> DataFrame:
+SCALAR_TEXT_KINDS = (T.StringType, T.BooleanType) + DATETIME_TYPES
+
+
+def distinct_counts(df: DataFrame, num_vc: DataFrame | None = None, text_vc: DataFrame | None = None) -> DataFrame:
     """``column_name, unique_count`` of non-missing values for every scalar column."""
-    num = numeric_value_counts(df).groupBy("column_name").agg(F.count(F.lit(1)).alias("unique_count"))
-    other = text_value_counts(df, kinds=(T.StringType, T.BooleanType) + DATETIME_TYPES) \
-        .groupBy("column_name").agg(F.count(F.lit(1)).alias("unique_count"))
+    num_vc = num_vc if num_vc is not None else numeric_value_counts(df)
+    text_vc = text_vc if text_vc is not None else text_value_counts(df, kinds=SCALAR_TEXT_KINDS)
+    num = num_vc.groupBy("column_name").agg(F.count(F.lit(1)).alias("unique_count"))
+    other = text_vc.groupBy("column_name").agg(F.count(F.lit(1)).alias("unique_count"))
     return num.unionByName(other)
 
 
@@ -203,10 +220,10 @@ def numeric_moments(df: DataFrame) -> DataFrame:
     return wide.select(F.col("_rows").alias("rows"), _inline(rows))
 
 
-def numeric_column_stats(df: DataFrame) -> DataFrame:
+def numeric_column_stats(df: DataFrame, vc: DataFrame | None = None) -> DataFrame:
     """Full numeric statistics, one row per integer or float column."""
     moments = numeric_moments(df)
-    vc = numeric_value_counts(df)
+    vc = vc if vc is not None else numeric_value_counts(df)
     uniques = vc.groupBy("column_name").agg(F.count(F.lit(1)).alias("unique_count"))
     quants = quantiles_wide(exact_quantiles(vc, ["column_name"], "value", QUANTILE_PROBS),
                             ["column_name"], QUANTILE_PROBS, QUANTILE_NAMES)

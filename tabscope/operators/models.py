@@ -44,7 +44,7 @@ def classifier(name: str, n_train: int, num_classes: int = 2):
     """Spark estimator for a classifier name (unknown names raise)."""
     if name in ("logistic_regression", "softmax_regression"):
         # C = 1 on a summed loss equals regParam 1/n on Spark's averaged loss.
-        return LogisticRegression(maxIter=200, regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
+        return LogisticRegression(maxIter=100, regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
                                   standardization=False)
     if name == "decision_tree":
         return DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=10, seed=SEED)
@@ -52,7 +52,7 @@ def classifier(name: str, n_train: int, num_classes: int = 2):
         return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=12, minInstancesPerNode=2,
                                       seed=SEED)
     if name in ("gradient_boosting", "xgboost", "lightgbm"):
-        gbt = GBTClassifier(maxIter=200, maxDepth=3, stepSize=0.1, seed=SEED)
+        gbt = GBTClassifier(maxIter=100, maxDepth=4, stepSize=0.1, seed=SEED)
         return gbt if num_classes <= 2 else OneVsRest(classifier=gbt, parallelism=8)
     if name == "svm":
         svc = LinearSVC(maxIter=100, regParam=1.0 / max(n_train, 1))

@@ -192,14 +192,16 @@ def distinct_counts(df: DataFrame, num_vc: DataFrame | None = None, text_vc: Dat
 def numeric_moments(df: DataFrame) -> DataFrame:
     """One row per numeric column with counts, extremes and moments (one scan)."""
     fields = [f for f in df.schema.fields if is_numeric_type(f.dataType)]
+    # Clean each value once in a projection; the aggregates read plain columns.
+    cleaned = df.select(*[clean_numeric(f.name, f.dataType).alias(f"x{i}") for i, f in enumerate(fields)])
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
-        x = clean_numeric(f.name, f.dataType)
+        x = F.col(f"x{i}")
         aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
                  F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
                  F.skewness(x).alias(f"sk{i}"), F.kurtosis(x).alias(f"ku{i}"),
                  F.count_if(x == 0).alias(f"z{i}"), F.count_if(x < 0).alias(f"neg{i}")]
-    wide = df.agg(*aggs)
+    wide = cleaned.agg(*aggs)
     pos = {f.name: i for i, f in enumerate(df.schema.fields)}
     rows = []
     for i, f in enumerate(fields):

@@ -115,8 +115,7 @@ def spearman_pairs(df: DataFrame, cols=None, exclude_point_biserial: bool = True
         for k, ((_, p1), (_, p2)) in enumerate(pairs)])))
     combos = (long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
               .groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("cnt")))
-    rx = _average_ranks(combos, "x")
-    ry = _average_ranks(combos, "y")
+    rx, ry = _average_ranks(combos)
     j = lookup_join(lookup_join(combos, rx, ["pair", "x"], salt_from="y"), ry, ["pair", "y"], salt_from="x")
     n = F.sum("cnt")
     centre = (F.col("_n") + 1) / 2.0
@@ -131,16 +130,20 @@ def spearman_pairs(df: DataFrame, cols=None, exclude_point_biserial: bool = True
             .select("column1", "column2", "pos1", "pos2", r.alias("r"), F.col("n").cast("long").alias("n")))
 
 
-def _average_ranks(combos: DataFrame, side: str) -> DataFrame:
-    """``pair, <side>, rank_<side>, _n``: 1-based average rank of each value."""
-    vc = combos.groupBy("pair", side).agg(F.sum("cnt").alias("cnt"))
-    ranked = ranked_values(vc, ["pair"], side)
-    totals = vc.groupBy("pair").agg(F.sum("cnt").alias("_n"))
+def _average_ranks(combos: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """1-based average ranks of each pair's x values and y values, from one
+    distributed rank pass over both sides (``side`` 0 and 1)."""
+    xs = combos.groupBy("pair", "x").agg(F.sum("cnt").alias("cnt")).select(
+        "pair", F.lit(0).alias("side"), F.col("x").alias("v"), "cnt")
+    ys = combos.groupBy("pair", "y").agg(F.sum("cnt").alias("cnt")).select(
+        "pair", F.lit(1).alias("side"), F.col("y").alias("v"), "cnt")
+    ranked = ranked_values(xs.unionByName(ys), ["pair", "side"], "v")
+    totals = xs.groupBy("pair").agg(F.sum("cnt").alias("_n"))
     avg_rank = (F.col("rank_begin") + 1 + F.col("rank_end")) / 2.0
-    out = ranked.select("pair", side, avg_rank.alias(f"rank_{side}")).join(F.broadcast(totals), "pair")
-    if side == "y":
-        out = out.drop("_n")
-    return out
+    rx = (ranked.where(F.col("side") == 0).select("pair", F.col("v").alias("x"), avg_rank.alias("rank_x"))
+          .join(F.broadcast(totals), "pair"))
+    ry = ranked.where(F.col("side") == 1).select("pair", F.col("v").alias("y"), avg_rank.alias("rank_y"))
+    return rx, ry
 
 
 def reportable_spearman(df: DataFrame, cols=None) -> DataFrame:

@@ -199,11 +199,18 @@ def auto_prepare_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     task = (p.target_analysis or {}).get("task_type")
     advice = rules.prep_advice(p, "price", task)
     chosen = sorted(advice, key=lambda a: prep.CATALOGUE.index(a["op"]))
+    # Encoders get the columns their rule chose: few values one-hot, many values label codes.
+    text_cols = [c for c in p.columns if c["type"] in rules.CATEGORICAL and c["name"] != "price"]
+    encode_cols = {"one_hot_encode": [c["name"] for c in text_cols if c["unique_count"] <= rules.LOW_CARDINALITY],
+                   "label_encode": [c["name"] for c in text_cols if c["unique_count"] > rules.LOW_CARDINALITY]}
+    dropped = set(next((a["columns"] for a in chosen if a["op"] == "drop_columns"), None) or [])
     ops = []
     for a in chosen:
         spec = {"op": a["op"]}
         if a["columns"]:
             spec["columns"] = a["columns"]
+        if a["op"] in encode_cols:
+            spec["columns"] = [c for c in encode_cols[a["op"]] if c not in dropped]
         if a["op"] == "clip_outliers":
             spec.update(lower_pct=1, upper_pct=99)
         ops.append(spec)

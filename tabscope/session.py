@@ -36,12 +36,25 @@ def build_session(app_name: str = "tabscope", master: str | None = None,
     return builder.getOrCreate()
 
 
-def workspace(spark: SparkSession, *parts: str) -> str:
-    """Path below the job workspace root."""
+def _root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tabscope"
-    return "/".join([root.rstrip("/"), *parts])
+    return root.rstrip("/")
+
+
+def workspace(spark: SparkSession, *parts: str) -> str:
+    """Path below this application's own folder of the workspace.
+
+    Each Spark application writes below ``runs/<application id>``, so a job
+    only ever replaces outputs written earlier by the same application."""
+    return "/".join([_root(spark), "runs", spark.sparkContext.applicationId, *parts])
+
+
+def stream_workspace(spark: SparkSession, *parts: str) -> str:
+    """Stable path for streaming queries: their checkpoints and sinks must be
+    found again after a restart, by a new application."""
+    return "/".join([_root(spark), "streams", *parts])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

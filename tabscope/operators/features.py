@@ -187,11 +187,14 @@ def _sql_literal(v) -> str:
 
 
 MAX_CATEGORIES = 100
+MIN_CATEGORY_SHARE = 0.001
 
 
-def _frequent_values(derived: DataFrame, cat_idx: list[int], cat_sql: list[str], k: int) -> dict:
-    """For text features with more than ``k`` distinct values, the ``k`` most
-    frequent (ties by code-point order); other columns map to None."""
+def _frequent_values(derived: DataFrame, cat_idx: list[int], cat_sql: list[str], k: int,
+                     min_share: float = MIN_CATEGORY_SHARE) -> dict:
+    """Per text feature, the values that get a one-hot slot: at most ``k``, each
+    seen in at least ``min_share`` of the training rows (and twice), most
+    frequent first, ties by code-point order."""
     if not cat_idx:
         return {}
     long = derived.select(F.inline(F.array(*[
@@ -199,15 +202,13 @@ def _frequent_values(derived: DataFrame, cat_idx: list[int], cat_sql: list[str],
     from tabscope.operators.evaluate import top_k_per_group
     from tabscope.operators.quantiles import value_counts
     vc = value_counts(long, ["column_name"], "value")
-    wide = {r["column_name"]: r["n"] for r in vc.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > k).collect()}
-    if not wide:
-        return {}
-    top = top_k_per_group(vc.where(F.col("column_name").isin(list(wide))), ["column_name"],
+    n = derived.count()
+    min_count = max(2, int(min_share * n))
+    top = top_k_per_group(vc.where(F.col("cnt") >= min_count), ["column_name"],
                           [F.desc("cnt"), F.asc("value")], k).collect()
-    out: dict = {}
+    out: dict = {i: [] for i in cat_idx}
     for r in top:
-        out.setdefault(r["column_name"], []).append(r["value"])
+        out[r["column_name"]].append(r["value"])
     return out
 
 
@@ -216,9 +217,10 @@ def fit_feature_pipeline(train: DataFrame, target: str, exclude: Sequence[str],
                          ) -> tuple[PipelineModel, FeatureSpec]:
     """Fit the feature steps on the training rows.
 
-    Text features keep at most ``max_categories`` one-hot slots (the most
-    frequent values); rarer values encode as all zeros like unseen ones, which
-    bounds the width that tree learners bin for every row.
+    Text features keep at most ``max_categories`` one-hot slots for values seen
+    in at least 0.1 % of the training rows; rarer values encode as all zeros
+    like unseen ones.  This bounds the width that tree learners bin for every
+    row and keeps one-off codes from becoming noise features.
 
     Output columns: ``features`` (vector) and ``label`` (class index in
     code-point order of the class texts, or the numeric target).
@@ -246,7 +248,7 @@ def fit_feature_pipeline(train: DataFrame, target: str, exclude: Sequence[str],
     cat_sql = [f"coalesce(CAST(`__f{i}` AS STRING), {_sql_literal(modes[f'__f{i}'])})" for i in cat_idx]
     vocab = _frequent_values(derived, cat_idx, cat_sql, max_categories)
     cat_sql = [f"CASE WHEN {e} IN ({', '.join(_sql_literal(v) for v in vocab[i])}) THEN {e} END"
-               if vocab.get(i) is not None else e for i, e in zip(cat_idx, cat_sql)]
+               if vocab[i] else "CAST(NULL AS STRING)" for i, e in zip(cat_idx, cat_sql)]
     selects = [f"{e} AS `__num_{k}`" for k, e in enumerate(num_sql)]
     selects += [f"{e} AS `__cat_{k}`" for k, e in enumerate(cat_sql)]
     if task == "regression":

@@ -30,7 +30,7 @@ from pyspark.ml.regression import (
     LinearRegression,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabscope.operators import evaluate as ev
@@ -40,16 +40,23 @@ from tabscope.session import workspace
 SEED = 42
 
 
+WEIGHT = "__class_weight"
+
+
 def classifier(name: str, n_train: int, num_classes: int = 2):
-    """Spark estimator for a classifier name (unknown names raise)."""
+    """Spark estimator for a classifier name (unknown names raise).
+
+    The single decision tree trains with balanced class weights
+    (``n / (classes * class count)``), the class weighting the profile
+    recommends for imbalanced targets; without them a shallow tree on a rare
+    class hardly splits.  Logistic regression uses a fixed L2 penalty of 0.01
+    on standardised features."""
     if name in ("logistic_regression", "softmax_regression"):
-        # C = 1 on a summed loss equals regParam 1/n on Spark's averaged loss.
-        return LogisticRegression(maxIter=100, regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
-                                  standardization=False)
+        return LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0, standardization=False)
     if name == "decision_tree":
-        return DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=10, seed=SEED)
+        return DecisionTreeClassifier(maxDepth=8, minWeightFractionPerNode=0.01, seed=SEED, weightCol=WEIGHT)
     if name in ("random_forest", "catboost"):
-        return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=12, minInstancesPerNode=2,
+        return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=10, minInstancesPerNode=5,
                                       seed=SEED)
     if name in ("gradient_boosting", "xgboost", "lightgbm"):
         gbt = GBTClassifier(maxIter=100, maxDepth=4, stepSize=0.1, seed=SEED)
@@ -95,7 +102,15 @@ def prepare(df: DataFrame, target: str, exclude, task: str, stratify: bool, seed
     train_raw = split.where(F.col("split") == "train").drop("split")
     test_raw = split.where(F.col("split") == "test").drop("split")
     fmodel, spec = fit_feature_pipeline(train_raw, target, exclude, task)
-    train = fmodel.transform(train_raw).cache()
+    train = fmodel.transform(train_raw)
+    if task != "regression":
+        counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("_c"))
+        total = F.sum("_c").over(Window.partitionBy())
+        k = F.count(F.lit(1)).over(Window.partitionBy())
+        weights = counts.select("label", (total / (k * F.col("_c"))).alias(WEIGHT))
+        # One row per class: bounded by the number of classes.
+        train = train.join(F.broadcast(weights), "label", "left").fillna({WEIGHT: 1.0})
+    train = train.cache()
     test = fmodel.transform(test_raw).cache()
     return TrainedSet(fmodel, spec, train, test, task)
 

@@ -222,13 +222,17 @@ def numeric_moments(df: DataFrame) -> DataFrame:
     return wide.select(F.col("_rows").alias("rows"), _inline(rows))
 
 
-def numeric_column_stats(df: DataFrame, vc: DataFrame | None = None) -> DataFrame:
-    """Full numeric statistics, one row per integer or float column."""
+def numeric_column_stats(df: DataFrame, vc: DataFrame | None = None, with_quantiles: bool = True) -> DataFrame:
+    """Full numeric statistics, one row per integer or float column (quantile
+    columns null when ``with_quantiles`` is off)."""
     moments = numeric_moments(df)
     vc = vc if vc is not None else numeric_value_counts(df)
     uniques = vc.groupBy("column_name").agg(F.count(F.lit(1)).alias("unique_count"))
-    quants = quantiles_wide(exact_quantiles(vc, ["column_name"], "value", QUANTILE_PROBS),
-                            ["column_name"], QUANTILE_PROBS, QUANTILE_NAMES)
+    if with_quantiles:
+        quants = quantiles_wide(exact_quantiles(vc, ["column_name"], "value", QUANTILE_PROBS),
+                                ["column_name"], QUANTILE_PROBS, QUANTILE_NAMES)
+    else:
+        quants = moments.select("column_name", *[F.lit(None).cast("double").alias(q) for q in QUANTILE_NAMES])
     j = moments.join(uniques, "column_name", "left").join(quants, "column_name", "left")
     std = F.round(F.col("std_raw"), 4)
     return j.select(

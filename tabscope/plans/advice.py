@@ -15,8 +15,10 @@ PAYMENTS_TARGET = "fraud"
 LISTINGS_TARGET = "price"
 
 
-def payments_profile(spark: SparkSession, base_dir: str, depth: str = "standard") -> TableProfile:
-    return TableProfile(read_table(spark, base_dir, PAYMENTS), target=PAYMENTS_TARGET, depth=depth)
+def payments_profile(spark: SparkSession, base_dir: str, depth: str = "standard",
+                     quantiles: bool = False) -> TableProfile:
+    return TableProfile(read_table(spark, base_dir, PAYMENTS), target=PAYMENTS_TARGET, depth=depth,
+                        quantiles=quantiles)
 
 
 def listings_profile(spark: SparkSession, base_dir: str, depth: str = "standard") -> TableProfile:
@@ -129,7 +131,7 @@ def profile_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 @job
 def prep_advice(spark: SparkSession, base_dir: str) -> DataFrame:
     """Preparation operations suggested for card_payments (target fraud excluded)."""
-    p = payments_profile(spark, base_dir, depth="quick")
+    p = payments_profile(spark, base_dir, depth="quick", quantiles=True)
     task = (p.target_analysis or {}).get("task_type")
     adv = rules.prep_advice(p, PAYMENTS_TARGET, task)
     return spark.createDataFrame([(a["seq"], a["op"], a["priority"], a["columns"]) for a in adv],

@@ -110,11 +110,21 @@ def prepare(df: DataFrame, target: str, exclude, task: str, stratify: bool, seed
         weights = counts.select("label", (total / (k * F.col("_c"))).alias(WEIGHT))
         # One row per class: bounded by the number of classes.
         train = train.join(F.broadcast(weights), "label", "left").fillna({WEIGHT: 1.0})
-    train = train.cache()
-    test = fmodel.transform(test_raw).cache()
+    # Iterative learners run one Spark job per round or tree level; size the
+    # partitions to the data so small tables do not pay for many empty tasks.
+    parts = _partitions_for(train_raw.count(), train.rdd.getNumPartitions())
+    train = train.coalesce(parts).cache()
+    test = fmodel.transform(test_raw).coalesce(parts).cache()
     return TrainedSet(fmodel, spec, train, test, task)
 
 
+ROWS_PER_PARTITION = 250_000
+
+
+def _partitions_for(rows: int, current: int) -> int:
+    return max(1, min(current, -(-rows // ROWS_PER_PARTITION)))
+
+
 def positive_probability(pred: DataFrame, index: int = 1):
     return vector_to_array("probability")[index]
 

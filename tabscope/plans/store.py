@@ -92,13 +92,12 @@ def _fixed1(path: str):
 def profile_summaries(current: DataFrame) -> DataFrame:
     """``profile_id, summary`` composed from each current profile's result JSON."""
     r = F.col("result")
-    dataset = F.when(_num_text("$.num_rows").isNotNull() & _num_text("$.num_columns").isNotNull(),
-                     F.concat(F.lit("Dataset: "), _num_text("$.num_rows"), F.lit(" rows, "),
-                              _num_text("$.num_columns"), F.lit(" columns, format="),
-                              F.coalesce(F.get_json_object(r, "$.file_format"), F.lit("")), F.lit(".")))
-    quality = F.when(_num_text("$.quality_score.overall").isNotNull(),
-                     F.concat(F.lit("Quality: "), _num_text("$.quality_score.overall"), F.lit("/100 grade "),
-                              F.coalesce(F.get_json_object(r, "$.quality_score.grade"), F.lit("")), F.lit(".")))
+    # concat is null when any part is null, so a sentence without its inputs drops out.
+    dataset = F.concat(F.lit("Dataset: "), _num_text("$.num_rows"), F.lit(" rows, "),
+                       _num_text("$.num_columns"), F.lit(" columns, format="),
+                       F.get_json_object(r, "$.file_format"), F.lit("."))
+    quality = F.concat(F.lit("Quality: "), _num_text("$.quality_score.overall"), F.lit("/100 grade "),
+                       F.get_json_object(r, "$.quality_score.grade"), F.lit("."))
     missing = F.when(_fixed1("$.missing_cells_pct").isNotNull(),
                      F.concat(F.lit("Missing cells: "), _fixed1("$.missing_cells_pct"), F.lit("%.")))
     dups = F.when(_fixed1("$.duplicate_rows_pct").isNotNull(),

@@ -118,7 +118,7 @@ def _block_topk(k: int):
 
 
 def group_topk_cosine(vectors: DataFrame, group_cols: Sequence[str], k: int = 5,
-                      block_size: int = BLOCK_SIZE) -> DataFrame:
+                      block_size: int = BLOCK_SIZE, rank: bool = True) -> DataFrame:
     """Exact top-``k`` cosine neighbours of each vector within its group.
 
     ``vectors`` has ``pid``, ``vec`` (array<double>) and the group columns.
@@ -140,6 +140,8 @@ def group_topk_cosine(vectors: DataFrame, group_cols: Sequence[str], k: int = 5,
     pairs = as_query.unionByName(as_cand)
     part = pairs.groupBy(*group_cols, "bi", "bj").applyInPandas(
         _block_topk(k), "profile_id long, neighbor_id long, score double")
+    if not rank:
+        return part
     w = Window.partitionBy("profile_id").orderBy(F.desc("score"), F.asc("neighbor_id"))
     return (part.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k))
@@ -162,6 +164,21 @@ def similar_profiles(profiles: DataFrame, vectors: DataFrame, k: int = 5) -> Dat
     return group_topk_cosine(emb, ["owner"], k).select("profile_id", "rank", "neighbor_id", "score")
 
 
+def _hyperplane_codes(planes: np.ndarray):
+    """Vectorised random-hyperplane signature: one integer code per hash table."""
+    weights = (1 << np.arange(planes.shape[1])).astype(np.int64)
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def codes(vecs: pd.Series) -> pd.Series:
+        if len(vecs) == 0:
+            return pd.Series([], dtype=object)
+        m = np.stack(vecs.to_numpy()).astype(np.float64)
+        bits = np.einsum("nd,tbd->ntb", m, planes) >= 0
+        return pd.Series(list((bits * weights).sum(axis=2).astype(np.int32)))
+
+    return codes
+
+
 def similar_profiles_lsh(profiles: DataFrame, vectors: DataFrame, k: int = 5, tables: int = 8,
                          bits: int = 3, exact_below: int = 4096, seed: int = 7) -> DataFrame:
     """Approximate neighbours for large stores.
@@ -176,20 +193,15 @@ def similar_profiles_lsh(profiles: DataFrame, vectors: DataFrame, k: int = 5, ta
     dim = len(first[0]["vec"]) if first else 1
     rng = np.random.default_rng(seed)
     planes = rng.standard_normal((tables, bits, dim))
-    sig_cols = []
-    for t in range(tables):
-        bit_exprs = []
-        for b in range(bits):
-            w = F.array(*[F.lit(float(x)) for x in planes[t, b]])
-            dot = F.aggregate(F.zip_with("vec", w, lambda x, y: x * y), F.lit(0.0), lambda acc, z: acc + z)
-            bit_exprs.append(F.when(dot >= 0, F.lit(1 << b)).otherwise(F.lit(0)))
-        sig_cols.append(F.struct(F.lit(t).alias("t"), sum(bit_exprs[1:], bit_exprs[0]).alias("h")))
+    hashes = _hyperplane_codes(planes)
     sizes = emb.groupBy("owner").agg(F.count(F.lit(1)).alias("_n"))
     exact_sig = F.array(F.struct(F.lit(-1).alias("t"), F.lit(0).alias("h")))
-    sig = F.when(F.col("_n") <= exact_below, exact_sig).otherwise(F.array(*sig_cols))
+    lsh_sig = F.transform(hashes(F.col("vec")), lambda h, i: F.struct(i.alias("t"), h.alias("h")))
+    sig = F.when(F.col("_n") <= exact_below, exact_sig).otherwise(lsh_sig)
     bucketed = (emb.join(sizes, "owner").select("pid", "owner", "vec", F.explode(sig).alias("sig"))
                 .select("pid", "owner", "vec", F.col("sig.t").alias("t"), F.col("sig.h").alias("h")))
-    cand = group_topk_cosine(bucketed, ["owner", "t", "h"], k)
+    # A neighbour met in several hash tables counts once before ranking.
+    cand = group_topk_cosine(bucketed, ["owner", "t", "h"], k, rank=False)
     merged = cand.dropDuplicates(["profile_id", "neighbor_id"])
     w = Window.partitionBy("profile_id").orderBy(F.desc("score"), F.asc("neighbor_id"))
     return (merged.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

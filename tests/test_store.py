@@ -58,3 +58,26 @@ def test_reuse_lookup_window(spark):
     df = spark.createDataFrame(rows, "file_id long, user_id long, uploaded_at timestamp, file_hash string")
     out = {r["file_id"]: r["reused_from"] for r in store.reuse_lookup(df).collect()}
     assert out == {1: None, 2: 1, 3: None, 4: None, 5: 3}
+
+
+def test_lsh_neighbours_are_genuine_with_exact_scores(spark):
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(4, 16))
+    vecs = np.vstack([c + 0.05 * rng.normal(size=(25, 16)) for c in centres])
+    profiles = spark.createDataFrame([(i, 1, dt.datetime(2025, 1, 1)) for i in range(100)],
+                                     "profile_id long, user_id long, saved_at timestamp")
+    vectors = spark.createDataFrame([(i, dt.datetime(2025, 1, 2), [float(x) for x in vecs[i]]) for i in range(100)],
+                                    "profile_id long, embedded_at timestamp, embedding array<float>")
+    approx = store.similar_profiles_lsh(profiles, vectors, exact_below=0).collect()
+    exact = store.similar_profiles(profiles, vectors).collect()
+    exact_sets = {}
+    for r in exact:
+        exact_sets.setdefault(r["profile_id"], set()).add(r["neighbor_id"])
+    unit = vecs.astype(np.float32).astype(np.float64)
+    unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
+    hits = 0
+    for r in approx:
+        assert r["neighbor_id"] != r["profile_id"]
+        assert r["score"] == pytest.approx(round(float(unit[r["profile_id"]] @ unit[r["neighbor_id"]]), 4), abs=1e-4)
+        hits += r["neighbor_id"] in exact_sets[r["profile_id"]]
+    assert hits / sum(len(v) for v in exact_sets.values()) >= 0.9

@@ -40,6 +40,43 @@ def pairwise_corr(a, b):
     return F.try_divide(F.covar_pop(a2, b2), F.stddev_pop(a2) * F.stddev_pop(b2))
 
 
+def _pair_sums(x: DataFrame, cols: Sequence[tuple[str, int]], pairs) -> DataFrame:
+    """Plain sums per pair over pairwise-complete rows, as one wide row.
+
+    Values are shifted by their column mean first (a separate small aggregate),
+    which keeps the sum-of-products formula numerically stable.  Rows are
+    expanded to one ``(pair, a, b)`` row per complete pair and grouped by
+    pair, so the generated code holds six sums whatever the number of pairs,
+    and each task pre-aggregates before the (pairs-sized) shuffle."""
+    means = x.agg(*[F.avg(f"c{p}").alias(f"m{p}") for _, p in cols]).first()
+    shifted = x.select(*[(F.col(f"c{p}") - F.lit(means[f"m{p}"] or 0.0)).alias(f"c{p}") for _, p in cols])
+    long = shifted.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("pair"), F.col(f"c{p1}").alias("a"), F.col(f"c{p2}").alias("b"))
+        for k, ((_, p1), (_, p2)) in enumerate(pairs)])))
+    long = long.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    sums = long.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("a").alias("sa"), F.sum("b").alias("sb"),
+        F.sum(F.col("a") * F.col("a")).alias("saa"), F.sum(F.col("b") * F.col("b")).alias("sbb"),
+        F.sum(F.col("a") * F.col("b")).alias("sab"))
+    # One row per pair: pivot to the wide row the caller reads (pairs x 6 values).
+    wide = sums.agg(*[F.max(F.when(F.col("pair") == k, F.col(c))).alias(f"{c}{k}")
+                      for k in range(len(pairs)) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    return wide.select(*[F.coalesce(F.col(f"n{k}"), F.lit(0)).alias(f"n{k}") for k in range(len(pairs))],
+                       *[F.col(f"{c}{k}") for k in range(len(pairs)) for c in ("sa", "sb", "saa", "sbb", "sab")])
+
+
+def _r_from_sums(k: int):
+    n = F.col(f"n{k}").cast("double")
+    sa, sb = F.col(f"sa{k}"), F.col(f"sb{k}")
+    cov = n * F.col(f"sab{k}") - sa * sb
+    va = n * F.col(f"saa{k}") - sa * sa
+    vb = n * F.col(f"sbb{k}") - sb * sb
+    # Relative tolerance: a constant side leaves only rounding noise in its variance.
+    ok = (va > F.lit(1e-12) * n * F.col(f"saa{k}")) & (vb > F.lit(1e-12) * n * F.col(f"sbb{k}"))
+    r = F.when(ok & (n >= 2), F.try_divide(cov, F.sqrt(va * vb)))
+    return F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+
+
 def _cleaned(df: DataFrame, cols: Sequence[tuple[str, int]]) -> DataFrame:
     types = {f.name: f.dataType for f in df.schema.fields}
     return df.select(*[clean_numeric(c, types[c]).alias(f"c{p}") for c, p in cols])
@@ -64,14 +101,10 @@ def pearson_pairs(df: DataFrame, cols: Sequence[tuple[str, int]] | None = None)
     frames = []
     for start in range(0, len(pairs), PAIRS_PER_AGGREGATE):
         chunk = pairs[start:start + PAIRS_PER_AGGREGATE]
-        aggs = []
-        for k, ((_, p1), (_, p2)) in enumerate(chunk):
-            a, b = F.col(f"c{p1}"), F.col(f"c{p2}")
-            aggs += [F.count_if(a.isNotNull() & b.isNotNull()).alias(f"n{k}"), pairwise_corr(a, b).alias(f"r{k}")]
-        wide = x.agg(*aggs)
+        wide = _pair_sums(x, cols, chunk)
         rows = [F.struct(F.lit(c1).alias("column1"), F.lit(c2).alias("column2"), F.lit(p1).alias("pos1"),
                          F.lit(p2).alias("pos2"), F.col(f"n{k}").cast("long").alias("n"),
-                         F.when(~F.isnan(F.col(f"r{k}")), F.col(f"r{k}")).alias("r"))
+                         _r_from_sums(k).alias("r"))
                 for k, ((c1, p1), (c2, p2)) in enumerate(chunk)]
         frames.append(wide.select(F.inline(F.array(*rows))))
     out = frames[0]
@@ -180,21 +213,17 @@ def correlation_matrix(df: DataFrame, limit: int = 20) -> DataFrame:
     if not cols:
         return spark.createDataFrame([], "row_column string, col_column string, correlation double")
     x = _cleaned(df, cols)
-    aggs = []
-    for _, p in cols:
-        a = F.col(f"c{p}")
-        aggs += [F.count(a).alias(f"n{p}"), F.stddev_pop(a).alias(f"s{p}")]
+    stats = x.agg(*[F.count(f"c{p}").alias(f"n{p}") for _, p in cols],
+                  *[F.stddev_pop(f"c{p}").alias(f"s{p}") for _, p in cols]).first()
     pairs = list(combinations(cols, 2))
-    for (_, p1), (_, p2) in pairs:
-        aggs.append(pairwise_corr(F.col(f"c{p1}"), F.col(f"c{p2}")).alias(f"r{p1}_{p2}"))
-    wide = x.agg(*aggs)
     cells = []
     for c, p in cols:
-        diag = F.when((F.col(f"n{p}") >= 2) & (F.col(f"s{p}") > 0), F.lit(1.0))
-        cells.append(F.struct(F.lit(c).alias("row_column"), F.lit(c).alias("col_column"), diag.alias("correlation")))
-    for (c1, p1), (c2, p2) in pairs:
-        r = F.col(f"r{p1}_{p2}")
-        r = F.when(~F.isnan(r), r)
+        defined = (stats[f"n{p}"] or 0) >= 2 and (stats[f"s{p}"] or 0.0) > 0
+        cells.append(F.struct(F.lit(c).alias("row_column"), F.lit(c).alias("col_column"),
+                              F.lit(1.0 if defined else None).cast("double").alias("correlation")))
+    wide = _pair_sums(x, cols, pairs) if pairs else x.agg(F.count(F.lit(1)).alias("_n"))
+    for k, ((c1, _), (c2, _)) in enumerate(pairs):
+        r = _r_from_sums(k)
         cells.append(F.struct(F.lit(c1).alias("row_column"), F.lit(c2).alias("col_column"), r.alias("correlation")))
         cells.append(F.struct(F.lit(c2).alias("row_column"), F.lit(c1).alias("col_column"), r.alias("correlation")))
     return wide.select(F.inline(F.array(*cells)))

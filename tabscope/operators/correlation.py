@@ -113,11 +113,11 @@ def pearson_pairs(df: DataFrame, cols: Sequence[tuple[str, int]] | None = None)
     return out
 
 
-def labelled_pearson(df: DataFrame, cols=None) -> DataFrame:
+def labelled_pearson(df: DataFrame, cols=None, flags: dict | None = None) -> DataFrame:
     """Reportable Pearson rows: n >= 3, defined r; method point_biserial when
     exactly one side is binary."""
     cols = list(cols if cols is not None else numeric_columns(df))
-    flags = binary_flags(df, cols)
+    flags = flags if flags is not None else binary_flags(df, cols)
     spark = df.sparkSession
     flag_df = spark.createDataFrame([(c, flags[c]) for c, _ in cols], "column_name string, is_binary boolean")
     p = pearson_pairs(df, cols).where((F.col("n") >= 3) & F.col("r").isNotNull())
@@ -128,13 +128,14 @@ def labelled_pearson(df: DataFrame, cols=None) -> DataFrame:
     return p.select("column1", "column2", "pos1", "pos2", method.alias("method"), "r", "n")
 
 
-def spearman_pairs(df: DataFrame, cols=None, exclude_point_biserial: bool = True) -> DataFrame:
+def spearman_pairs(df: DataFrame, cols=None, exclude_point_biserial: bool = True,
+                   flags: dict | None = None) -> DataFrame:
     """``column1, column2, pos1, pos2, r, n`` of rank correlations (unrounded)."""
     cols = list(cols if cols is not None else numeric_columns(df))
     spark = df.sparkSession
     pairs = list(combinations(cols, 2))
     if exclude_point_biserial and pairs:
-        flags = binary_flags(df, cols)
+        flags = flags if flags is not None else binary_flags(df, cols)
         pairs = [(a, b) for a, b in pairs if flags[a[0]] == flags[b[0]]]
     if not pairs:
         return spark.createDataFrame([], PAIR_SCHEMA + ", r double, n long")
@@ -179,8 +180,8 @@ def _average_ranks(combos: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rx, ry
 
 
-def reportable_spearman(df: DataFrame, cols=None) -> DataFrame:
-    return spearman_pairs(df, cols).where((F.col("n") >= 3) & F.col("r").isNotNull())
+def reportable_spearman(df: DataFrame, cols=None, flags: dict | None = None) -> DataFrame:
+    return spearman_pairs(df, cols, flags=flags).where((F.col("n") >= 3) & F.col("r").isNotNull())
 
 
 def with_p_values(pairs: DataFrame) -> DataFrame:
@@ -192,8 +193,10 @@ def with_p_values(pairs: DataFrame) -> DataFrame:
 def all_correlations(df: DataFrame, cols=None) -> DataFrame:
     """Pearson / point-biserial rows and Spearman rows together, ``method_order``
     0 for the linear row and 1 for the rank row of the same pair."""
-    pear = labelled_pearson(df, cols).withColumn("method_order", F.lit(0))
-    spear = reportable_spearman(df, cols).withColumn("method", F.lit("spearman")) \
+    cols = list(cols if cols is not None else numeric_columns(df))
+    flags = binary_flags(df, cols)
+    pear = labelled_pearson(df, cols, flags).withColumn("method_order", F.lit(0))
+    spear = reportable_spearman(df, cols, flags).withColumn("method", F.lit("spearman")) \
         .withColumn("method_order", F.lit(1))
     return pear.unionByName(spear)
 

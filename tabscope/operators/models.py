@@ -94,14 +94,28 @@ class TrainedSet:
     task: str
 
 
-def prepare(df: DataFrame, target: str, exclude, task: str, stratify: bool, seed: int = SEED) -> TrainedSet:
+SCALING_OPS = ("standard_scale", "minmax_scale")
+
+
+def already_scaled(applied_ops) -> bool:
+    """True when a preparation recipe already scaled the numeric columns."""
+    return any((op.get("op") if isinstance(op, dict) else op) in SCALING_OPS for op in applied_ops or [])
+
+
+def prepare(df: DataFrame, target: str, exclude, task: str, stratify: bool, seed: int = SEED,
+            features: list[str] | None = None, applied_ops=None) -> TrainedSet:
     """Split 80/20 (stratified for classification), fit the feature steps on the
-    training rows and return transformed, cached train and test tables."""
+    training rows and return transformed, cached train and test tables.
+
+    ``features`` keeps only the listed columns (plus the target); a table whose
+    recipe in ``applied_ops`` already scaled it is not standardised again."""
+    if features is not None:
+        df = df.select(*[F.col(f"`{c}`") for c in df.columns if c in set(features) | {target}])
     labelled = df.where(F.col(f"`{target}`").isNotNull())
     split = stratified_split(labelled, target if stratify else None, 0.2, seed)
     train_raw = split.where(F.col("split") == "train").drop("split")
     test_raw = split.where(F.col("split") == "test").drop("split")
-    fmodel, spec = fit_feature_pipeline(train_raw, target, exclude, task)
+    fmodel, spec = fit_feature_pipeline(train_raw, target, exclude, task, scale=not already_scaled(applied_ops))
     train = fmodel.transform(train_raw)
     if task != "regression":
         counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("_c"))

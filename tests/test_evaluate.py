@@ -87,3 +87,14 @@ def test_regression_and_fits(spark):
     sxx = ((x - x.mean()) ** 2).sum()
     sxy = ((x - x.mean()) * (y - y.mean())).sum()
     assert rf["slope"] == pytest.approx(sxy / (sxx + 1.0))
+
+
+def test_feature_whitelist_and_scaled_flag(spark):
+    from tabscope.operators import models as mdl
+
+    assert mdl.already_scaled([{"op": "drop_duplicates"}, {"op": "minmax_scale", "columns": ["a"]}])
+    assert not mdl.already_scaled([{"op": "log_transform"}])
+    rows = [(float(i), float(i % 7), "x" if i % 2 else "y", i % 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "a double, b double, s string, y int")
+    ts = mdl.prepare(df, "y", [], "binary_classification", stratify=True, features=["a", "s"])
+    assert ts.spec.numeric == ["a"] and ts.spec.categorical == ["s"]

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the payments feed and the upload log."""

@@ -77,3 +77,15 @@ def test_query_matches_sql(spark, sf_mid, name):
     expected = duck(sf_mid).execute(sql).df()
     got = QUERIES[name](spark, sf_mid).toPandas()
     _same(got[list(expected.columns)], expected)
+
+
+ODD_CHECKED = ["column_stats_numeric", "missing_by_column", "duplicate_rows", "time_range", "class_balance",
+               "top_values_string", "prep_impute_median", "store_profile_upsert"]
+
+
+@pytest.mark.parametrize("name", ODD_CHECKED)
+def test_query_matches_sql_on_odd_tables(spark, odd_dir, name):
+    sql = load_oracle_sql()[name]
+    expected = duck(odd_dir).execute(sql).df()
+    got = QUERIES[name](spark, odd_dir).toPandas()
+    _same(got[list(expected.columns)], expected)

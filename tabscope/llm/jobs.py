@@ -9,9 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabscope.llm.cross_entropy import score_documents, train_loss_tables
+from tabscope.llm.decontamination import benchmark_matches
+from tabscope.llm.labelled_pages import training_pages
+from tabscope.llm.language import identify_language, train_language_model
+from tabscope.llm.main_text import extract_main_text, train_block_model
 from tabscope.llm.merkle import compare_with_next
 from tabscope.llm.mixing import plan_copies
 from tabscope.llm.near_duplicates import near_duplicate_classes
+from tabscope.llm.quality import score_quality, train_quality_models
 from tabscope.llm.repeated_passages import remove_repeated_passages
 from tabscope.llm.sharding import shard_documents
 from tabscope.session import ship_package
@@ -20,6 +26,46 @@ from tabscope.sources.tables import read_table
 DOCUMENTS = "documents"
 
 
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality and toxicity of every document; ``keep`` marks good documents without insults."""
+    ship_package(spark)
+    docs = read_table(spark, base_dir, DOCUMENTS)
+    models = train_quality_models(docs, read_table(spark, base_dir, "labels"))
+    return score_quality(docs, models).withColumn("keep", F.expr("quality >= 0.5 and toxic < 0.5"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the item, the place and the edits."""
+    ship_package(spark)
+    return benchmark_matches(read_table(spark, base_dir, DOCUMENTS), read_table(spark, base_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    ship_package(spark)
+    pages = read_table(spark, base_dir, "pages")
+    return (extract_main_text(pages, train_block_model(training_pages(pages)))
+            .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document; a fifth of them, held out by id, is never learned from."""
+    ship_package(spark)
+    docs = read_table(spark, base_dir, DOCUMENTS)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = train_language_model(docs.where("doc_id is not null").where(~held_out))
+    return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def target_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cross-entropy difference of every document between good documents and the whole corpus."""
+    ship_package(spark)
+    docs = read_table(spark, base_dir, DOCUMENTS)
+    good = (read_table(spark, base_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
+            .withColumn("good", F.lit(True)))
+    return score_documents(docs, train_loss_tables(docs.select("doc_id", "text").join(good, "doc_id", "left"), "text", "good"))
+
+
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without passages of 13 words or more that an earlier document holds."""
     ship_package(spark)

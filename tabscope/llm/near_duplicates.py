@@ -34,7 +34,7 @@ SHARE = (3, 4)
 SLOT_BITS = 22
 SLICE_BITS = 16
 FLUSH_TOKENS = 1 << 20
-PART_SHINGLES = 4 << 20
+PART_SHINGLES = 1 << 20
 
 
 def _digest(values: np.ndarray) -> np.int64:
@@ -233,3 +233,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     return (described.withColumn("member", F.when(F.col("n_shingles") > 0, F.col("member")))
             .join(named, "member", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
+
+
+def keep_one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row, with all its columns, of every class of near duplicates.
+
+    Rows are told apart by the hash of id and text, so repeated ids do no harm;
+    of fully repeated rows one stays.  Texts without words each stay.
+    """
+    key = F.xxhash64(id_col, text_col)
+    classes = near_duplicate_classes(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text")
+    kept = classes.where("key = component_id").select(F.col("key").alias("_key")).distinct()
+    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

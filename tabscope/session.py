@@ -2,8 +2,8 @@
 
 Jobs write their side outputs (stored profiles, models, cleaned tables) below
 one workspace root.  The root is the session setting ``tabscope.output.dir``
-when present, else ``<spark.sql.warehouse.dir>/tabscope`` - a shared location
-on a cluster.  Lineage is cut with reliable checkpoints in the folder named by
+when present, else a folder below ``spark.checkpoint.dir``, which all executors
+share; only a local master may fall back to ``spark.sql.warehouse.dir``.  Lineage is cut with reliable checkpoints in the folder named by
 ``spark.checkpoint.dir``; only when the session has none is one chosen below
 the workspace.
 """
@@ -39,7 +39,10 @@ def build_session(app_name: str = "tabscope", master: str | None = None,
 def _root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tabscope"
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared and not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"on a cluster, set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder")
+        root = (shared or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/") + "/tabscope"
     return root.rstrip("/")
 
 

@@ -7,8 +7,11 @@ come first.
 
 1. Equal sets become one member, and members with the same prefix and size one
    group, so that copies enter the join once.
-2. Groups that share a prefix token and whose sizes allow the similarity are
-   chained, which leaves every possible link inside one candidate cluster.
+2. Groups that share a prefix token, and whose sizes allow the similarity, are
+   paired.  A bitmap of one bit per token bounds the overlap of a pair from above
+   and drops pairs that cannot link.  Tokens of many groups chain them instead, in
+   order of size, which keeps every possible link inside one candidate cluster
+   without listing all pairs.
 3. Clusters are expanded to their members, whose sets are rebuilt from the texts
    and compared exactly.  A comparison is skipped only when both members are
    known to be connected already.  Clusters of more than ``PART_SHINGLES``
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tabscope.llm.blocks import by_range, joined, text_blocks, unpack
 from tabscope.llm.components import connected_components, local_components
-from tabscope.llm.words import mix, run_starts, shingle_set
+from tabscope.llm.words import distinct, mix, run_starts, shingle_set
 from tabscope.session import checkpoint
 
 SHARE = (3, 4)
@@ -35,6 +38,7 @@ SLOT_BITS = 22
 SLICE_BITS = 16
 FLUSH_TOKENS = 1 << 20
 PART_SHINGLES = 1 << 20
+LISTED = 16
 
 
 def _digest(values: np.ndarray) -> np.int64:
@@ -81,19 +85,49 @@ def _prefix(tokens: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return tokens[order[:len(tokens) - -(-SHARE[0] * len(tokens) // SHARE[1]) + 1]]
 
 
+def _bitmap(tokens: np.ndarray) -> bytes:
+    """Parity of the tokens that fall on each bit, with at least one bit per token."""
+    bits = max(6, int(len(tokens)).bit_length())
+    places = np.bincount((mix(tokens) >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.packbits(places & 1).tobytes()
+
+
+def _may_link(a: bytes, b: bytes, total: int) -> bool:
+    """False when sets of ``total`` tokens together surely differ in too many of them.
+
+    Every odd bit of the combined maps stands for a token that one set lacks.
+    """
+    x, y = (np.frombuffer(m, dtype=np.uint8) for m in (a, b))
+    while len(x) != len(y):
+        x, y = (x, y) if len(x) > len(y) else (y, x)
+        pairs = np.unpackbits(x).reshape(-1, 2)
+        x = np.packbits(pairs[:, 0] ^ pairs[:, 1])
+    apart = int(np.bitwise_count(x ^ y).sum())
+    return (SHARE[1] + SHARE[0]) * apart <= (SHARE[1] - SHARE[0]) * total
+
+
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = batch.to_pylist()
+        keep = pa.array([r["several"] or _may_link(r["bits_a"], r["bits_b"], r["total"]) for r in rows], pa.bool_())
+        yield batch.select(["a", "b"]).filter(keep)
+
+
 def _describe(levels):
-    """Per document: set size, digest of the set, digest of prefix and size."""
+    """Per document: set size, digest and bitmap of the set, digest of prefix and size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sets, groups = [], [], []
+            sizes, sets, groups, bitmaps = [], [], [], []
             for text in batch.column(1):
                 tokens = shingle_set(text.as_py())
                 sizes.append(len(tokens))
                 sets.append(_digest(tokens))
+                bitmaps.append(_bitmap(tokens))
                 groups.append(_digest(np.append(_prefix(tokens, levels.value), np.uint64(len(tokens))))
                               if len(tokens) else 0)
             yield pa.record_batch({"id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()),
-                                   "member": pa.array(sets, pa.int64()), "group": pa.array(groups, pa.int64())})
+                                   "member": pa.array(sets, pa.int64()), "group": pa.array(groups, pa.int64()),
+                                   "bits": pa.array(bitmaps, pa.binary())})
     return run
 
 
@@ -133,7 +167,7 @@ def _send_prefixes(levels, buckets: int):
 
 
 def _chain_groups(table: pa.Table) -> pa.Table:
-    """Groups of one token range that can hold a link, each tied to one of its cluster."""
+    """Pairs of groups within one token range that may hold a link; ``sure`` ones tie a chain."""
     token, group, size = (joined(unpack(table[c], t), t) for c, t in
                           (("token", np.uint64), ("group", np.int64), ("size", np.uint32)))
     order = np.argsort(token, kind="stable")
@@ -143,11 +177,26 @@ def _chain_groups(table: pa.Table) -> pa.Table:
     token, group, size = token[shared], group[shared], size[shared]
     order = np.lexsort((group, size, token))
     token, group, size = token[order], group[order], size[order]
-    tied = (token[1:] == token[:-1]) & (group[1:] != group[:-1]) & (SHARE[1] * size[:-1] >= SHARE[0] * size[1:])
+    fresh = run_starts(token, group)
+    token, group, size = token[fresh], group[fresh], size[fresh]
+    run = np.cumsum(run_starts(token)) - 1
+    many = np.bincount(run)[run] > LISTED if len(run) else np.zeros(0, dtype=bool)
     nodes, index = np.unique(group, return_inverse=True)
+
+    def near(step: int) -> np.ndarray:
+        return (token[step:] == token[:-step]) & (SHARE[1] * size[:-step] >= SHARE[0] * size[step:])
+    tied = near(1) & many[1:]
     label = local_components(len(nodes), index[:-1][tied], index[1:][tied])
-    away = label != np.arange(len(nodes))
-    return pa.table({"a": nodes[away], "b": nodes[label[away]]})
+    away = np.flatnonzero(label != np.arange(len(nodes)))
+    listed = [np.empty(0, dtype=np.int64)]
+    for step in range(1, LISTED):
+        found = near(step) & ~many[step:]
+        x, y = index[:-step][found], index[step:][found]
+        listed.append(np.minimum(x, y) * len(nodes) + np.maximum(x, y))
+    pairs = distinct(np.concatenate(listed))
+    low, high = np.divmod(pairs, max(len(nodes), 1))
+    return pa.table({"a": np.concatenate([nodes[away], nodes[low]]), "b": np.concatenate([nodes[label[away]], nodes[high]]),
+                     "sure": np.arange(len(away) + len(pairs)) < len(away)})
 
 
 def _similar(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -209,11 +258,17 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.select("text")
     levels = spark.sparkContext.broadcast(token_levels(texts))
     buckets = text_blocks(docs, "text")
-    described = checkpoint(docs.mapInArrow(_describe(levels), "id long, n_shingles long, member long, group long"))
-
-    chains = (texts.mapInArrow(_send_prefixes(levels, buckets), "bucket int, token binary, group binary, size binary")
-              .groupBy("bucket").applyInArrow(_chain_groups, "a long, b long"))
-    clusters = connected_components(chains).select(F.col("node").alias("group"), F.col("component").alias("cluster"))
+    described = checkpoint(docs.mapInArrow(_describe(levels), "id long, n_shingles long, member long, group long, bits binary"))
+
+    found = checkpoint(texts.mapInArrow(_send_prefixes(levels, buckets), "bucket int, token binary, group binary, size binary")
+                       .groupBy("bucket").applyInArrow(_chain_groups, "a long, b long, sure boolean"))
+    sides = [described.where("n_shingles > 0").groupBy(F.col("group").alias(side))
+             .agg(F.min("bits").alias(f"bits_{side}"), F.min("n_shingles").alias(f"size_{side}"),
+                  (F.min("member") < F.max("member")).alias(f"several_{side}")) for side in ("a", "b")]
+    possible = (found.where("not sure").select("a", "b").distinct().join(sides[0], "a").join(sides[1], "b")
+                .selectExpr("a", "b", "bits_a", "bits_b", "size_a + size_b as total", "several_a or several_b as several")
+                .mapInArrow(_possible, "a long, b long"))
+    clusters = connected_components(found.where("sure").select("a", "b").union(possible)).select(F.col("node").alias("group"), F.col("component").alias("cluster"))
     members = (described.where("n_shingles > 0").groupBy("member", "group", "n_shingles").agg(F.min("id").alias("id"))
                .join(clusters, "group", "left").withColumn("cluster", F.coalesce("cluster", "group")))
     parts = (members.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))

@@ -51,8 +51,9 @@ def invented_rows():
     return [(i * 2 + 1, t, "extra", None) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("part_shingles", [4 << 20, 150])
-def test_equals_all_pairs(spark, monkeypatch, part_shingles):
+@pytest.mark.parametrize("part_shingles,listed", [(4 << 20, 16), (150, 2)])
+def test_equals_all_pairs(spark, monkeypatch, part_shingles, listed):
+    monkeypatch.setattr(near_duplicates, "LISTED", listed)
     monkeypatch.setattr(near_duplicates, "PART_SHINGLES", part_shingles)
     rows = invented_rows()
     sets = {i: shingles(t) for i, t, *_ in rows}

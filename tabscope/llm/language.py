@@ -101,11 +101,12 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     model = LanguageModel(languages, rarity, np.zeros((SLOTS, len(languages)), dtype=np.float32), 1.0)
     if not languages:
         return model
+    labels = np.array([languages.index(r["lang"]) for r in found])
     examples = []
-    for row, slot in zip(found, slots):
-        values = np.log1p(np.frombuffer(row["count"], dtype=np.int32)) * rarity[slot]
+    for slot in slots:  # found shrinks as the examples grow, to spare the driver's memory
+        values = np.log1p(np.frombuffer(found[len(examples)]["count"], dtype=np.int32), dtype=np.float32) * rarity[slot]
+        found[len(examples)] = None
         examples.append((slot, values / np.sqrt(values @ values)))
-    labels = np.array([languages.index(r["lang"]) for r in found])
     back = np.random.default_rng(1).random(len(labels)) < 0.2
     chosen = np.flatnonzero(~back)
     model.weights = fit([examples[i] for i in chosen], labels[chosen], SLOTS, len(languages), l1=0.05, l2=0.1, rate=1.0, passes=2)

@@ -1,203 +1,236 @@
-"""Rules over a table profile: quality score, warnings, recommendations,
-preparation advice, data assessment, model ranking and concerns.
+"""Advice derived from the column statistics of a table.
 
-All inputs are the per-column records of :class:`TableProfile` (one per
-column), so these rules are plain Python over a handful of rows; their
-outputs are small DataFrames.
+Every rule is an entry of a table below: a name, a test on one column record
+(see :attr:`TableProfile.columns`) and, where people read it, a sentence.  The
+tables are walked by :func:`matches`; nothing here touches rows of data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
 from tabscope.operators.profile import TableProfile
 
 NUMERIC = ("integer", "float")
 CATEGORICAL = ("string", "categorical")
-
-# Thresholds that belong to different rules and must stay separate.
-WARN_MISSING_HIGH, WARN_MISSING_MEDIUM = 50, 20
-REC_MISSING_HIGH, REC_MISSING_MEDIUM = 50, 5
-ASSESS_MISSING = 10
 LOW_CARDINALITY = 20
+SUPPORTED_TASKS = ("binary_classification", "multiclass_classification", "regression")
+UNBALANCED = ("moderate", "severe")
+
+
+class Rule(NamedTuple):
+    """``test`` takes a column record and the row count of its table."""
+
+    name: str
+    test: Callable[[dict, int], bool]
+    text: str = ""
+    priority: str = ""
+    action: str = ""
+
+
+def matches(rules: list[Rule], columns: list[dict], rows: int) -> Iterator[tuple[Rule, dict]]:
+    """Per column, in schema order, the first of the alternative rules that it meets."""
+    for column in columns:
+        met = [rule for rule in rules if rule.test(column, rows)]
+        if met:
+            yield met[0], column
+
+
+def numbered(records) -> list[dict]:
+    return [{"seq": i, **record} for i, record in enumerate(records, 1)]
+
 
+def skew(column: dict) -> float:
+    """Absolute skewness; 0 where a column has none."""
+    return abs(column.get("skewness") or 0.0)
+
+
+def is_constant(column: dict, rows: int = 0) -> bool:
+    return column["unique_count"] == 1
+
+
+def many_texts(column: dict, rows: int = 0) -> bool:
+    return column["type"] == "string" and column["unique_count"] > LOW_CARDINALITY
+
+
+def feature_columns(p: TableProfile, target: str | None) -> list[dict]:
+    return [c for c in p.columns if c["name"] != target]
+
+
+# --- warnings and score -----------------------------------------------------------------------
+
+# Alternatives stand in one inner list.
+WARNINGS = [
+    [Rule("missing_over_50", lambda c, n: c["missing_pct"] > 50, "has >50% missing values"),
+     Rule("missing_over_20", lambda c, n: c["missing_pct"] > 20, "has >20% missing values")],
+    [Rule("constant", is_constant, "has only 1 unique value (constant)")],
+    [Rule("high_cardinality", lambda c, n: c["type"] == "string" and c["unique_count"] > max(100, 0.9 * n),
+          "has very high cardinality (possible ID column)")],
+    [Rule("skewed", lambda c, n: skew(c) > 2, "is highly skewed (skewness={skewness:.2f})")],
+    [Rule("zero_variance", lambda c, n: c["type"] in NUMERIC and c.get("std") == 0.0 and c["unique_count"] > 1,
+          "has zero variance")],
+]
 
-# --- warnings and score ---------------------------------------------------------------
 
 def warnings(p: TableProfile) -> list[dict]:
     """Data-quality warnings, rule by rule, columns in schema order inside a rule."""
-    out: list[dict] = []
-    cols = p.columns
-    rows = p.num_rows
-
-    def add(c, rule, text):
-        out.append({"column_name": c["name"], "rule": rule, "message": f"Column '{c['name']}' {text}"})
-
-    for c in cols:
-        if c["missing_pct"] > WARN_MISSING_HIGH:
-            add(c, "missing_over_50", "has >50% missing values")
-        elif c["missing_pct"] > WARN_MISSING_MEDIUM:
-            add(c, "missing_over_20", "has >20% missing values")
-    for c in cols:
-        if c["unique_count"] == 1:
-            add(c, "constant", "has only 1 unique value (constant)")
-    for c in cols:
-        if c["type"] == "string" and rows > 0:
-            u = c["unique_count"]
-            if u / rows > 0.9 and u > 100:
-                add(c, "high_cardinality", "has very high cardinality (possible ID column)")
-    for c in cols:
-        sk = c.get("skewness")
-        if sk is not None and abs(sk) > 2:
-            add(c, "skewed", f"is highly skewed (skewness={sk:.2f})")
-    for c in cols:
-        if c["type"] in NUMERIC and c.get("std") == 0.0 and c["unique_count"] > 1:
-            add(c, "zero_variance", "has zero variance")
-    for i, w in enumerate(out, 1):
-        w["seq"] = i
-    return out
+    return numbered({"column_name": c["name"], "rule": rule.name,
+                     "message": f"Column '{c['name']}' " + rule.text.format(**c)}
+                    for group in WARNINGS for rule, c in matches(group, p.columns, p.num_rows))
+
+
+SCORE_WEIGHTS = {"completeness": 0.30, "uniqueness": 0.20, "consistency": 0.25, "validity": 0.25}
+GRADES = [(90, "A"), (75, "B"), (60, "C"), (0, "D")]
 
 
 def quality_score(p: TableProfile) -> dict:
-    """0-100 score from completeness, uniqueness, consistency and validity."""
-    n_cols = p.num_columns
-    if p.num_rows == 0 or n_cols == 0:
-        return {"overall": 0.0, "grade": "D", "completeness": 0.0, "uniqueness": 0.0,
-                "consistency": 0.0, "validity": 0.0}
-    completeness = max(0.0, 100.0 - p.shape["missing_cells_pct"])
-    uniqueness = max(0.0, 100.0 - p.duplicates["duplicate_pct"])
-    bad = sum(1 for c in p.columns if c["unique_count"] == 1) + \
-        sum(1 for c in p.columns if c["missing_pct"] > 50)
-    consistency = max(0.0, 100.0 - 100.0 * bad / n_cols)
-    validity = max(0.0, 100.0 - 30.0 * len(warnings(p)) / n_cols)
-    overall = round(0.30 * completeness + 0.20 * uniqueness + 0.25 * consistency + 0.25 * validity, 1)
-    grade = "A" if overall >= 90 else "B" if overall >= 75 else "C" if overall >= 60 else "D"
-    return {"overall": overall, "grade": grade, "completeness": round(completeness, 1),
-            "uniqueness": round(uniqueness, 1), "consistency": round(consistency, 1),
-            "validity": round(validity, 1)}
+    """0-100 score, its four parts and a grade; an empty table scores 0."""
+    parts = dict.fromkeys(SCORE_WEIGHTS, 0.0)
+    if p.num_rows and p.num_columns:
+        faults = sum(is_constant(c) + (c["missing_pct"] > 50) for c in p.columns)
+        losses = {"completeness": p.shape["missing_cells_pct"], "uniqueness": p.duplicates["duplicate_pct"],
+                  "consistency": 100.0 * faults / p.num_columns,
+                  "validity": 30.0 * len(warnings(p)) / p.num_columns}
+        parts = {part: max(0.0, 100.0 - loss) for part, loss in losses.items()}
+    overall = round(sum(weight * parts[part] for part, weight in SCORE_WEIGHTS.items()), 1)
+    grade = next(letter for least, letter in GRADES if overall >= least)
+    return {"overall": overall, "grade": grade, **{part: round(value, 1) for part, value in parts.items()}}
+
+
+# --- recommendations --------------------------------------------------------------------------
+
+GAPS = [
+    Rule("missing_data", lambda c, n: c["missing_pct"] > 50, "{name} is empty in {missing_pct:.1f} % of the rows.",
+         "high", "Leave it out unless the gaps themselves carry meaning."),
+    Rule("missing_data", lambda c, n: c["missing_pct"] > 5, "{name} is empty in {missing_pct:.1f} % of the rows.",
+         "medium", "Fill the gaps from the training rows."),
+]
+CONSTANTS = [Rule("constant", is_constant, "{name} holds one value only.", "medium", "Leave it out.")]
+TEXTS = [
+    Rule("encoding", many_texts, "{name} holds {unique_count} different texts.", "medium",
+         "Use codes or frequencies; a slot per text makes wide rows."),
+    Rule("encoding", lambda c, n: c["type"] in CATEGORICAL, "{name} holds {unique_count} different texts.", "low",
+         "Give every text a slot of its own."),
+]
 
 
-# --- recommendations ----------------------------------------------------------------
+def _advice(priority: str, category: str, column: str | None, message: str, action: str) -> dict:
+    return {"priority": priority, "category": category, "column_name": column, "message": message, "action": action}
 
-_PRIORITY = {"high": 0, "medium": 1, "low": 2}
+
+def _target_advice(target: dict) -> Iterator[dict]:
+    name = target["column"]
+    if target["imbalance_severity"] in UNBALANCED:
+        yield _advice("high", "imbalance", name,
+                      f"The largest class of {name} is {target['imbalance_ratio']} times the smallest.",
+                      f"Train with {target['recommended_strategy']}.")
+    for feature in target["leakage_candidates"]:
+        yield _advice("high", "leakage", feature, f"{feature} nearly repeats {name}.",
+                      "Keep it only if it is known before the outcome.")
+    if target["log_transform_recommended"]:
+        yield _advice("medium", "feature_engineering", name,
+                      f"{name} has a long tail (skewness {target['target_skewness']}).", "Model its logarithm.")
 
 
 def recommendations(p: TableProfile) -> list[dict]:
-    recs: list[dict] = []
-
-    def add(priority, category, column, message, action):
-        recs.append({"priority": priority, "category": category, "column_name": column,
-                     "message": message, "action": action})
-
-    for c in p.columns:
-        mp = c["missing_pct"]
-        if mp > REC_MISSING_HIGH:
-            add("high", "missing_data", c["name"], f"Column '{c['name']}' has {mp:.1f}% missing values",
-                "Consider dropping this column or using advanced imputation")
-        elif mp > REC_MISSING_MEDIUM:
-            add("medium", "missing_data", c["name"], f"Column '{c['name']}' has {mp:.1f}% missing values",
-                "Impute with median (numeric) or mode (categorical)")
-    for c in p.columns:
-        if c["unique_count"] == 1:
-            add("medium", "constant", c["name"], f"Column '{c['name']}' is constant (1 unique value)",
-                "Drop this column — it provides no information")
-    dup_pct = p.duplicates["duplicate_pct"]
-    if dup_pct > 1:
-        add("medium", "duplicates", None, f"{dup_pct:.1f}% duplicate rows detected",
-            "Deduplicate rows before training")
-    for c in p.columns:
-        if c["type"] == "string" and c["unique_count"] > 20:
-            add("medium", "encoding", c["name"], f"Column '{c['name']}' has {c['unique_count']} unique values",
-                "Use target encoding or frequency encoding instead of one-hot")
-        elif c["type"] in CATEGORICAL:
-            add("low", "encoding", c["name"], f"Column '{c['name']}' is categorical ({c['unique_count']} values)",
-                "One-hot encode or label encode for model training")
-    t = p.target_analysis
-    if t:
-        if t["imbalance_severity"] in ("moderate", "severe"):
-            add("high", "imbalance", t["column"],
-                f"Target has {t['imbalance_severity']} class imbalance (ratio {t['imbalance_ratio']}:1)",
-                f"Apply {t['recommended_strategy']} or class weighting")
-        for feat in t["leakage_candidates"]:
-            add("high", "leakage", feat, f"Feature '{feat}' has suspiciously high correlation with target",
-                "Investigate and likely remove before training")
-        if t["log_transform_recommended"]:
-            add("medium", "feature_engineering", t["column"],
-                f"Target is skewed (skewness={t['target_skewness']})",
-                "Apply log transform to normalize target distribution")
-    recs.sort(key=lambda r: _PRIORITY[r["priority"]])
-    for i, r in enumerate(recs, 1):
-        r["seq"] = i
-    return recs
-
-
-# --- preparation advice ----------------------------------------------------------------
+    """What to do before modelling, most urgent first."""
+    def per_column(rules: list[Rule]) -> list[dict]:
+        return [_advice(r.priority, r.name, c["name"], r.text.format(**c), r.action)
+                for r, c in matches(rules, p.columns, p.num_rows)]
+
+    share = p.duplicates["duplicate_pct"]
+    repeats = [_advice("medium", "duplicates", None, f"{share:.1f} % of the rows repeat an earlier one.",
+                       "Keep one row of each.")] if share > 1 else []
+    found = [*per_column(GAPS), *per_column(CONSTANTS), *repeats, *per_column(TEXTS),
+             *(_target_advice(p.target_analysis) if p.target_analysis else [])]
+    return numbered(sorted(found, key=lambda r: ("high", "medium", "low").index(r["priority"])))
+
+
+# --- preparation --------------------------------------------------------------------------------
+
+# Why a feature is left out.
+DROPS = [
+    Rule("missing", lambda c, n: c["missing_pct"] > 50),
+    Rule("constant", lambda c, n: c["unique_count"] <= 1 and c["missing_pct"] < 100),
+    Rule("key", lambda c, n: c["unique_count"] == n and c["type"] in ("integer", "string")),
+]
+
+
+def _uneven_scales(numeric: list[dict]) -> bool:
+    sizes = [abs(c["mean"]) for c in numeric if c.get("mean")]
+    return bool(sizes) and max(sizes) > 10 * min(sizes)
+
+
+def _has_far_values(column: dict) -> bool:
+    top, upper = column.get("max"), column.get("p75")
+    return top is not None and upper is not None and top > 3 * upper + 1
+
 
 def prep_advice(p: TableProfile, target: str | None = None, task_type: str | None = None) -> list[dict]:
-    """Suggested preparation operations in catalogue order (target excluded)."""
-    target = target if target is not None else p.target
-    feats = [c for c in p.columns if c["name"] != target]
-    num = [c for c in feats if c["type"] in NUMERIC]
-    cat = [c for c in feats if c["type"] in CATEGORICAL]
-    is_regression = task_type == "regression"
-    out: list[dict] = []
-
-    def add(op, priority, columns=None):
-        out.append({"op": op, "priority": priority, "columns": columns})
-
-    dup = p.duplicates
-    if dup["duplicate_rows"] > 0:
-        add("drop_duplicates", "high" if dup["duplicate_pct"] > 5 else "medium")
-    if p.shape["missing_cells_pct"] > 30:
-        add("drop_missing_rows", "medium")
-    if any(c["missing_count"] > 0 for c in num):
-        add("impute_median", "high")
-    if any(c["missing_count"] > 0 for c in cat):
-        add("impute_mode", "high")
-    if any(c["unique_count"] <= LOW_CARDINALITY for c in cat):
-        add("one_hot_encode", "medium")
-    if any(c["unique_count"] > LOW_CARDINALITY for c in cat):
-        add("label_encode", "medium")
-    if any(abs(c.get("skewness") or 0) > 1 for c in num):
-        add("log_transform", "high" if is_regression else "medium")
-    if any(c.get("p75") is not None and c.get("max") is not None and c["max"] > c["p75"] * 3 + 1 for c in num):
-        add("clip_outliers", "high" if is_regression else "medium")
-    if num and not is_regression:
-        means = [abs(c["mean"]) for c in num if c.get("mean")]
-        ratio = max(means) / min(means) if means and min(means) > 0 else 1.0
-        add("standard_scale", "high" if ratio > 10 else "medium")
-    drops, missing_reason = [], False
-    for c in feats:
-        if c["missing_pct"] > 50:
-            drops.append(c["name"])
-            missing_reason = True
-        elif c["unique_count"] <= 1 and c["missing_pct"] < 100:
-            drops.append(c["name"])
-        elif c["unique_count"] == p.num_rows and c["type"] in ("integer", "string"):
-            drops.append(c["name"])
-    if drops:
-        add("drop_columns", "high" if missing_reason else "low", drops)
-    for i, a in enumerate(out, 1):
-        a["seq"] = i
-    return out
-
-
-# --- model choice ---------------------------------------------------------------------
+    """Suggested preparation operations in catalogue order (target excluded).
+
+    For a regression target, tails and outliers are urgent and scaling is left out."""
+    features = feature_columns(p, p.target if target is None else target)
+    numeric = [c for c in features if c["type"] in NUMERIC]
+    texts = [c for c in features if c["type"] in CATEGORICAL]
+    regression = task_type == "regression"
+    tails = "high" if regression else "medium"
+    dropped = list(matches(DROPS, features, p.num_rows))
+    table = [
+        ("drop_duplicates", p.duplicates["duplicate_rows"] > 0,
+         "high" if p.duplicates["duplicate_pct"] > 5 else "medium"),
+        ("drop_missing_rows", p.shape["missing_cells_pct"] > 30, "medium"),
+        ("impute_median", any(c["missing_count"] for c in numeric), "high"),
+        ("impute_mode", any(c["missing_count"] for c in texts), "high"),
+        ("one_hot_encode", any(c["unique_count"] <= LOW_CARDINALITY for c in texts), "medium"),
+        ("label_encode", any(c["unique_count"] > LOW_CARDINALITY for c in texts), "medium"),
+        ("log_transform", any(skew(c) > 1 for c in numeric), tails),
+        ("clip_outliers", any(map(_has_far_values, numeric)), tails),
+        ("standard_scale", bool(numeric) and not regression, "high" if _uneven_scales(numeric) else "medium"),
+        ("drop_columns", bool(dropped), "high" if any(r.name == "missing" for r, _ in dropped) else "low"),
+    ]
+    return numbered({"op": op, "priority": priority,
+                     "columns": [c["name"] for _, c in dropped] if op == "drop_columns" else None}
+                    for op, wanted, priority in table if wanted)
+
+
+STEP_TEXTS = {
+    "drop_duplicates": "Keep one of each group of equal rows.",
+    "drop_missing_rows": "Remove rows with gaps.",
+    "impute_median": "Fill gaps in numbers with the median.",
+    "impute_mode": "Fill gaps in texts with the most frequent value.",
+    "one_hot_encode": "Give each value of texts with few values a column.",
+    "label_encode": "Replace texts with many values by codes.",
+    "log_transform": "Take logarithms of numbers with a long tail.",
+    "clip_outliers": "Clip far values.",
+    "standard_scale": "Bring numbers to one scale.",
+    "drop_columns": "Leave out columns that cannot help.",
+}
+
+
+def preparation_steps(p: TableProfile, task_type: str | None) -> list[str]:
+    """The advised preparation as sentences, in the order to apply it."""
+    return [STEP_TEXTS[a["op"]] + (f" ({', '.join(a['columns'])})" if a["columns"] else "")
+            for a in prep_advice(p, task_type=task_type)]
+
+
+# --- model choice -------------------------------------------------------------------------------
 
 def data_assessment(p: TableProfile) -> dict:
-    target = p.target
-    feats = [c for c in p.columns if c["name"] != target]
-    top = p.top_correlations
+    """Traits of a table that steer model choice."""
+    features = feature_columns(p, p.target)
     return {
         "num_rows": p.num_rows, "num_columns": p.num_columns,
         "is_small": p.num_rows < 1000, "is_high_dimensional": p.num_columns > 50,
-        "high_cardinality_cols": sum(1 for c in feats if c["type"] == "string" and c["unique_count"] > 20),
-        "skewed_features": sum(1 for c in feats if c["type"] in NUMERIC
-                               and c.get("skewness") is not None and abs(c["skewness"]) > 2),
-        "missing_cols": sum(1 for c in p.columns if c["missing_pct"] > ASSESS_MISSING),
-        "max_abs_correlation": round(max(abs(r["correlation"]) for r in top), 4) if top else None,
+        "high_cardinality_cols": sum(map(many_texts, features)),
+        "skewed_features": sum(c["type"] in NUMERIC and skew(c) > 2 for c in features),
+        "missing_cols": sum(c["missing_pct"] > 10 for c in p.columns),
+        "max_abs_correlation": max((round(abs(r["correlation"]), 4) for r in p.top_correlations), default=None),
     }
 
 
-# Fixed rule order of model families per task, with (complexity, speed).
+# Model families in fixed order: (name, complexity, speed).
 CLASSIFICATION_MODELS = [
     ("XGBoost", "medium", "fast"), ("LightGBM", "medium", "fast"), ("Random Forest", "medium", "medium"),
     ("Logistic Regression", "low", "fast"), ("Decision Tree", "low", "fast"), ("SVM", "medium", "slow"),
@@ -206,54 +239,42 @@ REGRESSION_MODELS = [
     ("XGBoost", "medium", "fast"), ("LightGBM", "medium", "fast"), ("Random Forest", "medium", "medium"),
     ("Decision Tree", "low", "fast"), ("SVR", "medium", "slow"), ("Ridge", "low", "fast"),
 ]
-MAX_SHOWN_MODELS = 5
-SUPPORTED_TASKS = ("binary_classification", "multiclass_classification", "regression")
+SHOWN_MODELS = 5
 
 
 def model_ranking(task_type: str | None, num_rows: int) -> list[dict]:
     """Rule-based ranking; empty when the task is missing or unsupported."""
     if task_type not in SUPPORTED_TASKS:
         return []
-    small = num_rows < 1000
-    if task_type == "regression":
-        trees = {"XGBoost": 200 if small else 500, "LightGBM": 200 if small else 500, "Random Forest": 300}
-        table = REGRESSION_MODELS
-    else:
-        trees = {"XGBoost": 200, "LightGBM": 200, "Random Forest": 200}
-        table = CLASSIFICATION_MODELS
-    shown = table[:min(len(table), MAX_SHOWN_MODELS)]
-    return [{"rank": i, "algorithm": a, "complexity": cx, "speed": sp, "n_estimators": trees.get(a),
-             "task_type": task_type} for i, (a, cx, sp) in enumerate(shown, 1)]
+    regression = task_type == "regression"
+    boosted = 500 if regression and num_rows >= 1000 else 200
+    trees = {"XGBoost": boosted, "LightGBM": boosted, "Random Forest": 300 if regression else 200}
+    families = REGRESSION_MODELS if regression else CLASSIFICATION_MODELS
+    return [{"rank": i, "algorithm": name, "complexity": complexity, "speed": speed, "n_estimators": trees.get(name),
+             "task_type": task_type} for i, (name, complexity, speed) in enumerate(families[:SHOWN_MODELS], 1)]
 
 
 def concerns(p: TableProfile) -> list[dict]:
-    out: list[dict] = []
-    t = p.target_analysis or {}
-    target = p.target
-    if p.num_rows < 1000:
-        out.append({"concern": "small_dataset", "column_name": None})
-    if p.num_columns > 50:
-        out.append({"concern": "high_dimensional", "column_name": None})
-    if t.get("imbalance_severity") in ("moderate", "severe"):
-        out.append({"concern": "class_imbalance", "column_name": None})
-    if any(c["missing_pct"] > ASSESS_MISSING for c in p.columns):
-        out.append({"concern": "missing_values", "column_name": None})
-    if t.get("leakage_candidates"):
-        out.append({"concern": "leakage", "column_name": None})
-    if any(c["type"] == "string" and c["unique_count"] > 20 and c["name"] != target for c in p.columns):
-        out.append({"concern": "high_cardinality", "column_name": None})
-    const = next((c["name"] for c in p.columns if c["unique_count"] == 1), None)
-    if const is not None:
-        out.append({"concern": "constant_column", "column_name": const})
-    sk = t.get("target_skewness")
-    if t.get("task_type") == "regression" and sk is not None and abs(sk) > 1:
-        out.append({"concern": "skewed_target", "column_name": None})
-    return out
+    """What may spoil a model, each concern at most once."""
+    target = p.target_analysis or {}
+    constants = [c["name"] for c in p.columns if is_constant(c)]
+    raised = {
+        "small_dataset": p.num_rows < 1000,
+        "high_dimensional": p.num_columns > 50,
+        "class_imbalance": target.get("imbalance_severity") in UNBALANCED,
+        "missing_values": p.shape["missing_cells_pct"] > 10,
+        "leakage": bool(target.get("leakage_candidates")),
+        "high_cardinality": any(map(many_texts, feature_columns(p, p.target))),
+        "constant_column": bool(constants),
+        "skewed_target": bool(target.get("log_transform_recommended")),
+    }
+    return [{"concern": name, "column_name": constants[0] if name == "constant_column" else None}
+            for name, holds in raised.items() if holds]
 
 
 def problem_summary(target: str | None, task_type: str | None, rows: int, columns: int) -> str:
-    task = (task_type or "unknown task").replace("_", " ")
-    return f"Predict '{target}' ({task}) from a dataset of {rows} rows and {columns} columns."
+    task = (task_type or "no usable task").replace("_", " ")
+    return f"{task}: {target} from {columns} columns and {rows} rows"
 
 
 # Evaluation metrics reported for each task.
@@ -262,28 +283,3 @@ TASK_METRICS = {
     "multiclass_classification": ["Accuracy", "Macro F1-Score", "Weighted F1-Score", "Confusion Matrix"],
     "regression": ["RMSE", "MAE", "R2"],
 }
-
-
-def preparation_steps(p: TableProfile, task_type: str | None) -> list[str]:
-    """Plain-language preparation steps derived from the profile."""
-    steps = []
-    constant = [c["name"] for c in p.columns if c["unique_count"] == 1]
-    if constant:
-        steps.append(f"Drop constant columns: {constant}")
-    for c in p.columns:
-        if c["missing_pct"] > ASSESS_MISSING:
-            steps.append(f"Impute '{c['name']}' with {'median' if c['type'] in NUMERIC else 'mode'}")
-    cats = [c["name"] for c in p.columns if c["type"] in CATEGORICAL]
-    if cats:
-        steps.append(f"Encode categorical columns: {cats}")
-    t = p.target_analysis or {}
-    if t.get("leakage_candidates"):
-        steps.append(f"Investigate / remove leakage candidates: {t['leakage_candidates']}")
-    skewed = [c["name"] for c in p.columns if c["name"] != p.target and c.get("skewness") is not None
-              and abs(c["skewness"]) > 2]
-    if skewed and task_type == "regression":
-        steps.append(f"Log-transform skewed features (skewness > 2): {skewed}")
-    sk = t.get("target_skewness")
-    if task_type == "regression" and sk is not None and abs(sk) > 1:
-        steps.append(f"Log-transform target '{p.target}'")
-    return steps

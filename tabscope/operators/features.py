@@ -6,16 +6,20 @@ the estimator and applied to whole tables or streams:
 
 * a ``SQLTransformer`` holding the fitted literals (exact medians, modes,
   means and population deviations) as SQL expressions,
-* ``StringIndexer`` (code-point order, unseen values kept as an extra index)
-  and ``OneHotEncoder`` (``dropLast`` removes that extra index, so unseen and
-  missing categories encode as all zeros),
+* ``StringIndexer`` (a code for every value of the training rows, in code-point
+  order, unseen values kept as an extra index) and ``OneHotEncoder``
+  (``dropLast`` removes that extra index, so unseen categories encode as all
+  zeros),
 * ``VectorAssembler`` with numeric slots first, then one-hot slots.
+
+The steps never read the target, so rows without one can be scored; class codes
+come from :func:`add_label`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -118,13 +122,25 @@ def exact_sample(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
 
 @dataclass
 class FeatureSpec:
+    """What the feature steps were fitted on; ``schema`` holds the types of the input columns."""
+
     numeric: list[str]
     categorical: list[str]
-    dates: dict
-    slot_names: list[str] = field(default_factory=list)
+    schema: T.StructType
+    slot_names: list[str]
     labels: list[str] | None = None
 
 
+def add_label(df: DataFrame, target: str, task: str) -> tuple[DataFrame, list[str] | None]:
+    """Add ``label``: the number to predict, or the class index in code-point order
+    of the class texts, which are returned too.  Rows must have a target."""
+    if task == "regression":
+        return df.withColumn("label", col(target).cast("double")), None
+    text = df.withColumn("__label_text", col(target).cast("string"))
+    indexer = StringIndexer(inputCol="__label_text", outputCol="label", stringOrderType="alphabetAsc").fit(text)
+    return indexer.transform(text).drop("__label_text"), list(indexer.labels)
+
+
 def feature_columns(df: DataFrame, target: str, exclude: Sequence[str]) -> list[tuple[str, str, str]]:
     """``(display name, SQL expression, kind)`` of every model feature.
 
@@ -186,44 +202,12 @@ def _sql_literal(v) -> str:
     return repr(float(v))
 
 
-MAX_CATEGORIES = 100
-MIN_CATEGORY_SHARE = 0.001
-
-
-def _frequent_values(derived: DataFrame, cat_idx: list[int], cat_sql: list[str], k: int,
-                     min_share: float = MIN_CATEGORY_SHARE) -> dict:
-    """Per text feature, the values that get a one-hot slot: at most ``k``, each
-    seen in at least ``min_share`` of the training rows (and twice), most
-    frequent first, ties by code-point order."""
-    if not cat_idx:
-        return {}
-    long = derived.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("column_name"), F.expr(e).alias("value")) for i, e in zip(cat_idx, cat_sql)])))
-    from tabscope.operators.evaluate import top_k_per_group
-    from tabscope.operators.quantiles import value_counts
-    vc = value_counts(long, ["column_name"], "value")
-    n = derived.count()
-    min_count = max(2, int(min_share * n))
-    top = top_k_per_group(vc.where(F.col("cnt") >= min_count), ["column_name"],
-                          [F.desc("cnt"), F.asc("value")], k).collect()
-    out: dict = {i: [] for i in cat_idx}
-    for r in top:
-        out[r["column_name"]].append(r["value"])
-    return out
-
-
-def fit_feature_pipeline(train: DataFrame, target: str, exclude: Sequence[str], task: str,
-                         scale: bool = True, max_categories: int = MAX_CATEGORIES
+def fit_feature_pipeline(train: DataFrame, target: str, exclude: Sequence[str], scale: bool = True
                          ) -> tuple[PipelineModel, FeatureSpec]:
-    """Fit the feature steps on the training rows.
-
-    Text features keep at most ``max_categories`` one-hot slots for values seen
-    in at least 0.1 % of the training rows; rarer values encode as all zeros
-    like unseen ones.  This bounds the width that tree learners bin for every
-    row and keeps one-off codes from becoming noise features.
+    """Fit the feature steps on the training rows; they add ``features``.
 
-    Output columns: ``features`` (vector) and ``label`` (class index in
-    code-point order of the class texts, or the numeric target).
+    Every text value of the training rows gets a slot, so the fitted steps hold as
+    many values as a linear model on them holds weights; exclude columns of ids.
     """
     feats = feature_columns(train, target, exclude)
     derive = SQLTransformer(statement="SELECT *" + "".join(
@@ -246,15 +230,8 @@ def fit_feature_pipeline(train: DataFrame, target: str, exclude: Sequence[str],
             num_sql.append(f"({filled[i]} - {m!r}) / {s!r}" if s > 0 else "0.0")
     modes = column_modes(derived, [f"__f{i}" for i in cat_idx])
     cat_sql = [f"coalesce(CAST(`__f{i}` AS STRING), {_sql_literal(modes[f'__f{i}'])})" for i in cat_idx]
-    vocab = _frequent_values(derived, cat_idx, cat_sql, max_categories)
-    cat_sql = [f"CASE WHEN {e} IN ({', '.join(_sql_literal(v) for v in vocab[i])}) THEN {e} END"
-               if vocab[i] else "CAST(NULL AS STRING)" for i, e in zip(cat_idx, cat_sql)]
     selects = [f"{e} AS `__num_{k}`" for k, e in enumerate(num_sql)]
     selects += [f"{e} AS `__cat_{k}`" for k, e in enumerate(cat_sql)]
-    if task == "regression":
-        selects.append(f"CAST({quote(target)} AS DOUBLE) AS `label`")
-    else:
-        selects.append(f"CAST({quote(target)} AS STRING) AS `__label_text`")
     fill_step = SQLTransformer(statement=f"SELECT *, {', '.join(selects)} FROM __THIS__")
     stages = [derive, fill_step]
     cat_in = [f"__cat_{k}" for k in range(len(cat_idx))]
@@ -262,7 +239,6 @@ def fit_feature_pipeline(train: DataFrame, target: str, exclude: Sequence[str],
     numeric = [feats[i][0] for i in num_idx]
     categorical = [feats[i][0] for i in cat_idx]
     slot_names = list(numeric)
-    labels = None
     if cat_in:
         indexer = StringIndexer(inputCols=cat_in, outputCols=[f"__idx_{k}" for k in range(len(cat_in))],
                                 stringOrderType="alphabetAsc", handleInvalid="keep").fit(prepared)
@@ -276,10 +252,5 @@ def fit_feature_pipeline(train: DataFrame, target: str, exclude: Sequence[str],
         inputCols=[f"__num_{k}" for k in range(len(num_idx))] + [f"__oh_{k}" for k in range(len(cat_in))],
         outputCol="features", handleInvalid="keep")
     stages.append(assembler)
-    if task != "regression":
-        label_indexer = StringIndexer(inputCol="__label_text", outputCol="label", handleInvalid="keep",
-                                      stringOrderType="alphabetAsc").fit(prepared)
-        labels = list(label_indexer.labels)
-        stages.append(label_indexer)
-    model = PipelineModel(stages=stages)
-    return model, FeatureSpec(numeric, categorical, {}, slot_names, labels)
+    inputs = T.StructType([f for f in train.schema.fields if f.name not in {target, *exclude}])
+    return PipelineModel(stages=stages), FeatureSpec(numeric, categorical, inputs, slot_names)

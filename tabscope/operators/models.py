@@ -8,7 +8,6 @@ failure becoming a row with its error while the others continue.
 from __future__ import annotations
 
 import json
-import math
 import time
 import traceback
 from concurrent.futures import ThreadPoolExecutor
@@ -32,13 +31,14 @@ from pyspark.ml.regression import (
 )
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabscope.operators import evaluate as ev
-from tabscope.operators.features import FeatureSpec, fit_feature_pipeline, stratified_split
+from tabscope.operators.features import FeatureSpec, add_label, exact_sample, fit_feature_pipeline, stratified_split
 from tabscope.session import workspace
 
 SEED = 42
-
+TEST_ROWS_KEPT = 50
 
 WEIGHT = "__class_weight"
 
@@ -92,6 +92,7 @@ class TrainedSet:
     train: DataFrame
     test: DataFrame
     task: str
+    columns: list[str]
 
 
 SCALING_OPS = ("standard_scale", "minmax_scale")
@@ -111,11 +112,13 @@ def prepare(df: DataFrame, target: str, exclude, task: str, stratify: bool, seed
     recipe in ``applied_ops`` already scaled it is not standardised again."""
     if features is not None:
         df = df.select(*[F.col(f"`{c}`") for c in df.columns if c in set(features) | {target}])
-    labelled = df.where(F.col(f"`{target}`").isNotNull())
+    labelled, labels = add_label(df.where(F.col(f"`{target}`").isNotNull()), target, task)
     split = stratified_split(labelled, target if stratify else None, 0.2, seed)
     train_raw = split.where(F.col("split") == "train").drop("split")
     test_raw = split.where(F.col("split") == "test").drop("split")
-    fmodel, spec = fit_feature_pipeline(train_raw, target, exclude, task, scale=not already_scaled(applied_ops))
+    fmodel, spec = fit_feature_pipeline(train_raw, target, [*exclude, "label"],
+                                        scale=not already_scaled(applied_ops))
+    spec.labels = labels
     train = fmodel.transform(train_raw)
     if task != "regression":
         counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("_c"))
@@ -129,7 +132,7 @@ def prepare(df: DataFrame, target: str, exclude, task: str, stratify: bool, seed
     parts = _partitions_for(train_raw.count(), train.rdd.getNumPartitions())
     train = train.coalesce(parts).cache()
     test = fmodel.transform(test_raw).coalesce(parts).cache()
-    return TrainedSet(fmodel, spec, train, test, task)
+    return TrainedSet(fmodel, spec, train, test, task, df.columns)
 
 
 ROWS_PER_PARTITION = 250_000
@@ -139,8 +142,9 @@ def _partitions_for(rows: int, current: int) -> int:
     return max(1, min(current, -(-rows // ROWS_PER_PARTITION)))
 
 
-def positive_probability(pred: DataFrame, index: int = 1):
-    return vector_to_array("probability")[index]
+def positive_score(pred: DataFrame):
+    """Probability of the second class; its margin for models without probabilities."""
+    return vector_to_array("probability" if "probability" in pred.columns else "rawPrediction")[1]
 
 
 def evaluate_classifier(pred: DataFrame, labels: list[str]) -> dict:
@@ -148,8 +152,8 @@ def evaluate_classifier(pred: DataFrame, labels: list[str]) -> dict:
     grid = ev.confusion_counts(pred, F.col("label").cast("int"), F.col("prediction").cast("int")).collect()
     s = ev.classification_summary(grid)
     out = {k: round(v, 4) for k, v in s.items()}
-    if "probability" in pred.columns and len(labels) == 2:
-        groups = ev.score_groups(pred, F.col("label"), positive_probability(pred), F.col("label") == 1.0)
+    if len(labels) == 2:
+        groups = ev.score_groups(pred, F.col("label"), positive_score(pred), F.col("label") == 1.0)
         out["roc_auc"] = ev.roc_auc(groups).first()["auc"]
     else:
         out["roc_auc"] = None
@@ -174,6 +178,10 @@ def train_many(spark: SparkSession, ts: TrainedSet, names: list[str], key: str,
     if ts.task == "regression":
         label_std = ts.train.agg(F.stddev_pop("label")).first()[0] or 1.0
     num_classes = len(ts.spec.labels or [])
+    # Whole test rows with their true value, the same ones for every model and run.
+    rows = ts.test.select(*[F.col(f"`{c}`") for c in ts.columns])
+    sample = exact_sample(rows, TEST_ROWS_KEPT).withColumn("__target__", F.col(f"`{target}`").cast("string"))
+    kept_rows = "[" + ",".join(sample.toJSON().collect()) + "]"
 
     def one(name: str) -> dict:
         started = time.time()
@@ -187,9 +195,8 @@ def train_many(spark: SparkSession, ts: TrainedSet, names: list[str], key: str,
                        else evaluate_classifier(pred, ts.spec.labels))
             full = PipelineModel(stages=[*ts.features.stages, fitted])
             full.write().overwrite().save(model_dir(spark, key, problem, name))
-            sample = pred.orderBy("label").limit(50).select(F.col("label").alias("__target__")).toJSON().collect()
             return {"model_name": name, **metrics, "error": None, "training_time_s": seconds,
-                    "test_sample": "[" + ",".join(sample) + "]"}
+                    "test_sample": kept_rows}
         except Exception as exc:  # one failing model must not stop the others
             return {"model_name": name, "error": f"{type(exc).__name__}: {exc}",
                     "trace": traceback.format_exc(limit=3), "training_time_s": round(time.time() - started, 3)}
@@ -221,18 +228,13 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def coerce_to_schema(df: DataFrame, schema) -> DataFrame:
-    """Cast input columns to the training types; numeric-looking text becomes a
-    number (unparseable text becomes missing and takes the training fill)."""
-    types = {f.name: f.dataType for f in schema.fields}
-    cols = []
-    for c in df.columns:
-        if c in types and df.schema[c].dataType != types[c]:
-            cols.append(F.expr(f"try_cast(`{c}` AS {types[c].simpleString()})").alias(c))
-        else:
-            cols.append(F.col(f"`{c}`"))
-    return df.select(*cols)
-
-
-def finite_or_none(v):
-    return None if v is None or (isinstance(v, float) and not math.isfinite(v)) else v
+def coerce_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast columns to the types of the training rows; numeric-looking text becomes a
+    number.  What cannot be cast, and columns that ``df`` lacks, count as missing."""
+    casts = {}
+    for f in schema.fields:
+        if f.name not in df.columns:
+            casts[f.name] = F.lit(None).cast(f.dataType)
+        elif df.schema[f.name].dataType != f.dataType:
+            casts[f.name] = F.col(f"`{f.name}`").try_cast(f.dataType)
+    return df.withColumns(casts) if casts else df

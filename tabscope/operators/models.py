@@ -49,15 +49,16 @@ def classifier(name: str, n_train: int, num_classes: int = 2):
     The single decision tree trains with balanced class weights
     (``n / (classes * class count)``), the class weighting the profile
     recommends for imbalanced targets; without them a shallow tree on a rare
-    class hardly splits.  Logistic regression uses a fixed L2 penalty of 0.01
-    on standardised features."""
+    class hardly splits.  The forest looks at a third of the slots in each node:
+    most slots are rare texts, and a smaller share often holds no other feature.
+    Logistic regression uses a fixed L2 penalty of 0.01 on standardised features."""
     if name in ("logistic_regression", "softmax_regression"):
         return LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0, standardization=False)
     if name == "decision_tree":
         return DecisionTreeClassifier(maxDepth=8, minWeightFractionPerNode=0.01, seed=SEED, weightCol=WEIGHT)
     if name in ("random_forest", "catboost"):
-        return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=10, minInstancesPerNode=5,
-                                      seed=SEED)
+        return RandomForestClassifier(numTrees=100, featureSubsetStrategy="onethird", maxDepth=10,
+                                      minInstancesPerNode=5, seed=SEED)
     if name in ("gradient_boosting", "xgboost", "lightgbm"):
         gbt = GBTClassifier(maxIter=100, maxDepth=4, stepSize=0.1, seed=SEED)
         return gbt if num_classes <= 2 else OneVsRest(classifier=gbt, parallelism=8)

@@ -8,6 +8,7 @@ map-side instead of being sorted in one task.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Sequence
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabscope.operators.quantiles import ranked_values
-from tabscope.session import dataset_key, workspace
+from tabscope.session import path_exists, workspace
 
 PROFILE_COLUMNS = ["profile_id", "user_id", "file_name", "file_hash", "file_format", "file_size", "num_rows",
                    "num_columns", "result", "preprocessing_ops", "preprocessed_result", "created_at", "saved_at"]
@@ -246,37 +247,82 @@ def store_path(spark: SparkSession, *parts: str) -> str:
     return workspace(spark, "store", *parts)
 
 
-def save_profile(spark: SparkSession, base_dir: str, table: str, summary: dict, user_id: int = 0) -> None:
-    """Append one profile write for (user, content hash) to the store log and
-    rewrite the current store table from it."""
+def content_key(df: DataFrame) -> str:
+    """SHA-256 that depends on the columns and rows of a table, not on its place or row order.
+
+    It covers the number of rows and two sums over 64-bit row hashes, so tables
+    of any size are read once and nothing is sorted.
+    """
+    row = [F.col(f"`{c}`") for c in df.columns]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *row).cast("decimal(38,0)")) for seed in (1, 2)]
+    found = df.agg(F.count(F.lit(1)), *sums).first()
+    return hashlib.sha256(json.dumps([df.schema.jsonValue(), *map(str, found)]).encode()).hexdigest()
+
+
+# What a re-profile of cleaned data leaves as it is in the stored profile.
+KEPT_IN_MERGE = ("quality_score", "target_analysis", "warnings", "recommendations")
+
+
+def _document(text: str | None) -> dict:
+    try:
+        found = json.loads(text or "{}")
+    except json.JSONDecodeError:
+        return {}
+    return found if isinstance(found, dict) else {}
+
+
+def merge_results(result: str | None, cleaned: str | None) -> str:
+    """A stored profile document with the statistics of the cleaned table in place of its own.
+
+    Text that is no JSON object counts as an empty document.
+    """
+    fresh = {k: v for k, v in _document(cleaned).items() if k not in KEPT_IN_MERGE}
+    return json.dumps({**_document(result), **fresh})
+
+
+@F.pandas_udf(T.StringType())
+def merged_results(result: pd.Series, cleaned: pd.Series) -> pd.Series:
+    return pd.Series([merge_results(a, b) for a, b in zip(result, cleaned)], dtype=object)
+
+
+WRITE_SCHEMA = ("user_id long, file_name string, file_hash string, file_format string, num_rows long, num_columns int, "
+                "result string, preprocessing_ops string, preprocessed_result string")
+
+
+def _write_profile(spark: SparkSession, row: dict) -> None:
+    """Append one write to the store log and bring the current store table up to date."""
     log_path = store_path(spark, "profile_writes")
-    file_hash = dataset_key(base_dir + "/" + table)
     now = F.current_timestamp()
-    row = spark.createDataFrame(
-        [(user_id, table, file_hash, "parquet", summary.get("num_rows"), summary.get("num_columns"),
-          json.dumps(summary, default=str))],
-        "user_id long, file_name string, file_hash string, file_format string, num_rows long, "
-        "num_columns int, result string")
-    row = row.select(F.xxhash64("user_id", "file_hash").alias("profile_id"), "*",
-                     now.alias("created_at"), now.alias("saved_at"))
-    row.write.mode("append").parquet(log_path)
-    current_profiles(spark.read.parquet(log_path)).write.mode("overwrite").parquet(
-        store_path(spark, "profiles_current"))
-
-
-def record_preprocessing(spark: SparkSession, base_dir: str, table: str, ops: list[dict], summary: dict,
-                         lines: list[str]) -> None:
-    """Store the recipe, its log lines and the re-profiled statistics of a cleaned table."""
-    row = spark.createDataFrame(
-        [(table, dataset_key(base_dir + "/" + table), json.dumps(ops), json.dumps(summary, default=str),
-          json.dumps(lines))],
-        "file_name string, file_hash string, preprocessing_ops string, preprocessed_result string, "
-        "log_lines string")
-    row.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(
-        store_path(spark, "preprocessing_runs"))
-
-
-RESULT_SCHEMA = T.StructType([
-    T.StructField("num_rows", T.LongType()), T.StructField("num_columns", T.IntegerType()),
-    T.StructField("missing_cells_pct", T.DoubleType()),
-])
+    (spark.createDataFrame([row], WRITE_SCHEMA)
+     .select(F.xxhash64("user_id", "file_hash").alias("profile_id"), "*", now.alias("created_at"), now.alias("saved_at"))
+     .write.mode("append").parquet(log_path))
+    writes = spark.read.parquet(log_path)
+    first = writes.groupBy("user_id", "file_hash").agg(F.min("created_at").alias("created_at"))
+    (current_profiles(writes).drop("created_at").join(first, ["user_id", "file_hash"])
+     .write.mode("overwrite").parquet(store_path(spark, "profiles_current")))
+
+
+def save_profile(spark: SparkSession, df: DataFrame, table: str, summary: dict, user_id: int = 0) -> None:
+    """Store the profile of ``df``, one per user and content."""
+    _write_profile(spark, {"user_id": user_id, "file_name": table, "file_hash": content_key(df), "file_format": "parquet",
+                           "num_rows": summary.get("num_rows"), "num_columns": summary.get("num_columns"),
+                           "result": json.dumps(summary, default=str), "preprocessing_ops": None,
+                           "preprocessed_result": None})
+
+
+def record_preprocessing(spark: SparkSession, raw: DataFrame, table: str, ops: list[dict], summary: dict,
+                         lines: list[str], user_id: int = 0) -> None:
+    """Merge the statistics of a cleaned table into the stored profile of the raw
+    one, which is made when there is none, and keep the log lines of the run."""
+    key, cleaned = content_key(raw), json.dumps(summary, default=str)
+    log_path = store_path(spark, "profile_writes")
+    old = None
+    if path_exists(spark, log_path):
+        old = (current_profiles(spark.read.parquet(log_path).where((F.col("user_id") == user_id) & (F.col("file_hash") == key)))
+               .select("result").first())
+    _write_profile(spark, {"user_id": user_id, "file_name": table, "file_hash": key, "file_format": "parquet",
+                           "num_rows": summary.get("num_rows"), "num_columns": summary.get("num_columns"),
+                           "result": merge_results(old and old["result"], cleaned),
+                           "preprocessing_ops": json.dumps(ops), "preprocessed_result": cleaned})
+    (spark.createDataFrame([(user_id, key, lines)], "user_id long, file_hash string, log_lines array<string>")
+     .withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(store_path(spark, "preprocessing_runs")))

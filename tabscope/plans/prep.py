@@ -176,7 +176,7 @@ def preprocess_payments(spark: SparkSession, base_dir: str) -> DataFrame:
 
     raw, cleaned, lines = _cleaned_payments(spark, base_dir)
     summary = reprofile_summary(cleaned, "fraud")
-    store.record_preprocessing(spark, base_dir, PAYMENTS, PAYMENTS_RECIPE, summary, lines)
+    store.record_preprocessing(spark, raw, PAYMENTS, PAYMENTS_RECIPE, summary, lines)
     before_after(raw, cleaned).write.mode("overwrite").parquet(
         workspace(spark, "cleaned", dataset_key(base_dir), PAYMENTS + "_before_after"))
     return cleaned

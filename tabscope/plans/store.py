@@ -3,8 +3,6 @@ summaries and vectors, deletes, result reuse and model listings."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -205,23 +203,22 @@ def trained_model_listing(spark: SparkSession, base_dir: str, user_id: int = HIS
 @job
 def reprofile_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge re-profiled statistics of cleaned data into each stored profile,
-    keeping score, grade and target from the original profile; written back to
-    the store under the same profile_id."""
-    latest = store.latest_profile_writes(_profiles(spark, base_dir)) \
-        .where(F.col("preprocessed_result").isNotNull())
-    pr = F.col("preprocessed_result")
-    merged = latest.select(
+    keeping score, grade and target from the original profile; the whole store is
+    written anew, merged profiles under their own profile_id."""
+    cleaned = F.col("preprocessed_result")
+    merged = store.latest_profile_writes(_profiles(spark, base_dir)).withColumn(
+        "result", F.when(cleaned.isNotNull(), store.merged_results("result", cleaned)).otherwise(F.col("result")))
+    path = store.store_path(spark, dataset_key(base_dir), "profiles_merged")
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).where(cleaned.isNotNull()).select(
         "profile_id",
-        F.get_json_object(pr, "$.num_rows").try_cast("long").alias("num_rows"),
-        F.get_json_object(pr, "$.num_columns").try_cast("int").alias("num_columns"),
-        F.get_json_object(pr, "$.missing_cells_pct").try_cast("double").alias("missing_cells_pct"),
+        F.get_json_object(cleaned, "$.num_rows").try_cast("long").alias("num_rows"),
+        F.get_json_object(cleaned, "$.num_columns").try_cast("int").alias("num_columns"),
+        F.get_json_object(cleaned, "$.missing_cells_pct").try_cast("double").alias("missing_cells_pct"),
         F.get_json_object("result", "$.quality_score.overall").try_cast("double").alias("quality_overall"),
         F.get_json_object("result", "$.quality_score.grade").alias("grade"),
         F.get_json_object("result", "$.target_analysis.target_column").alias("target_column"),
         F.json_array_length("preprocessing_ops").cast("int").alias("ops_count"))
-    path = store.store_path(spark, dataset_key(base_dir), "profiles_merged")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
 
 
 @job
@@ -244,7 +241,3 @@ def target_override(spark: SparkSession, base_dir: str, target_column: str = "ta
     path = store.store_path(spark, dataset_key(base_dir), "profile_overrides")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def _union(frames):
-    return reduce(lambda a, b: a.unionByName(b), frames)

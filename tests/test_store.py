@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import numpy as np
 import pytest
@@ -81,3 +82,34 @@ def test_lsh_neighbours_are_genuine_with_exact_scores(spark):
         assert r["score"] == pytest.approx(round(float(unit[r["profile_id"]] @ unit[r["neighbor_id"]]), 4), abs=1e-4)
         hits += r["neighbor_id"] in exact_sets[r["profile_id"]]
     assert hits / sum(len(v) for v in exact_sets.values()) >= 0.9
+
+
+def test_content_key_ignores_place_and_order_only(spark):
+    rows = [(i, f"name{i % 3}", None if i % 4 else [i]) for i in range(20)]
+    schema = "id long, name string, parts array<long>"
+    key = store.content_key(spark.createDataFrame(rows, schema))
+    assert key == store.content_key(spark.createDataFrame(rows[::-1], schema).repartition(5)) and len(key) == 64
+    assert key != store.content_key(spark.createDataFrame(rows + rows[:1], schema))
+    assert key != store.content_key(spark.createDataFrame(rows, schema.replace("name", "label")))
+    assert store.content_key(spark.createDataFrame([], schema)) != key
+
+
+def test_preprocessing_changes_the_stored_profile(spark):
+    raw = spark.createDataFrame([(1, "made up for this test"), (2, None)], "id long, note string")
+    user = 4711
+    store.save_profile(spark, raw, "raw", {"num_rows": 2, "num_columns": 2, "quality_score": {"overall": 80}}, user)
+    store.record_preprocessing(spark, raw.orderBy("note"), "raw", [{"op": "drop_missing_rows"}],
+                               {"num_rows": 1, "num_columns": 2, "quality_score": {"overall": 99}}, ["one row left"], user)
+    stored, = spark.read.parquet(store.store_path(spark, "profiles_current")).where(f"user_id = {user}").collect()
+    result = json.loads(stored["result"])
+    assert result == {"num_rows": 1, "num_columns": 2, "quality_score": {"overall": 80}}
+    assert stored["num_rows"] == 1 and stored["created_at"] < stored["saved_at"]
+    assert json.loads(stored["preprocessing_ops"]) == [{"op": "drop_missing_rows"}]
+
+
+def test_merged_documents_keep_score_and_advice():
+    old = '{"num_rows": 5, "quality_score": 1, "extra": [1]}'
+    assert json.loads(store.merge_results(old, '{"num_rows": 4, "quality_score": 2}')) == {
+        "num_rows": 4, "quality_score": 1, "extra": [1]}
+    assert json.loads(store.merge_results(None, None)) == {}
+    assert json.loads(store.merge_results("no json", '{"num_rows": 4}')) == {"num_rows": 4}

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from tabscope.functions.stats import nan_to_null
 from tabscope.operators.quantiles import ranked_values
 
-MAX_CLASSES = 10000
-
 
 # --- classification -------------------------------------------------------------------
 
@@ -22,18 +20,10 @@ def confusion_counts(df: DataFrame, actual: Column, predicted: Column) -> DataFr
     pairs = (df.select(actual.cast("string").alias("actual"), predicted.cast("string").alias("predicted"))
              .where(F.col("actual").isNotNull() & F.col("predicted").isNotNull()))
     counts = pairs.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("count"))
-    classes = (counts.select(F.col("actual").alias("c")).union(counts.select(F.col("predicted").alias("c")))
-               .distinct().limit(MAX_CLASSES + 1).collect())
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    names = sorted(r["c"] for r in classes)
-    spark = df.sparkSession
-    if not names:
-        return spark.createDataFrame([], "actual string, predicted string, count long")
-    lits = F.array(*[F.lit(n) for n in names])
-    grid = spark.range(1).select(F.explode(lits).alias("actual")).select(
-        "actual", F.explode(lits).alias("predicted"))
-    return (grid.join(F.broadcast(counts), ["actual", "predicted"], "left")
+    classes = counts.select(F.explode(F.array("actual", "predicted")).alias("c")).agg(F.collect_set("c").alias("classes"))
+    grid = (classes.select(F.explode("classes").alias("actual"), "classes")
+            .select("actual", F.explode("classes").alias("predicted")))
+    return (grid.join(counts, ["actual", "predicted"], "left")
             .select("actual", "predicted", F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 

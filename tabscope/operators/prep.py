@@ -30,7 +30,6 @@ CATALOGUE = ("drop_duplicates", "drop_missing_rows", "impute_median", "impute_mo
              "label_encode", "standard_scale", "minmax_scale", "log_transform", "clip_outliers",
              "drop_columns")
 
-MAX_ONE_HOT_CATEGORIES = 1000
 LINEAGE_CUT_EVERY = 10
 
 
@@ -114,11 +113,8 @@ def fit_step(df: DataFrame, step: Step, target: str | None = None) -> dict:
         names = [n for n in names if n != target]
         cats = {}
         for n in names:
-            vals = (df.where(col(n).isNotNull()).select(col(n).alias("v")).distinct()
-                    .limit(MAX_ONE_HOT_CATEGORIES + 1).collect())
-            if len(vals) > MAX_ONE_HOT_CATEGORIES:
-                raise ValueError(f"column {n!r} has more than {MAX_ONE_HOT_CATEGORIES} categories; "
-                                 "use label_encode instead")
+            # Every category becomes a column, so the driver's plan holds them all in any case.
+            vals = df.where(col(n).isNotNull()).select(col(n).alias("v")).distinct().collect()
             cats[n] = sorted(v["v"] for v in vals)
         return {"categories": cats}
     if op in ("standard_scale", "minmax_scale", "log_transform", "clip_outliers"):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscope.llm.cross_entropy import score_documents, train_loss_tables
+from tabscope.llm.cross_entropy import score_documents
 from tabscope.llm.decontamination import benchmark_matches
 from tabscope.llm.labelled_pages import training_pages
 from tabscope.llm.language import identify_language, train_language_model
@@ -20,6 +20,7 @@ from tabscope.llm.near_duplicates import near_duplicate_classes
 from tabscope.llm.quality import score_quality, train_quality_models
 from tabscope.llm.repeated_passages import remove_repeated_passages
 from tabscope.llm.sharding import shard_documents
+from tabscope.operators.joins import lookup_join
 from tabscope.session import ship_package
 from tabscope.sources.tables import read_table
 
@@ -63,7 +64,7 @@ def target_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, DOCUMENTS)
     good = (read_table(spark, base_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
             .withColumn("good", F.lit(True)))
-    return score_documents(docs, train_loss_tables(docs.select("doc_id", "text").join(good, "doc_id", "left"), "text", "good"))
+    return score_documents(lookup_join(docs.select("doc_id", "text"), good, ["doc_id"], "left"), "good")
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

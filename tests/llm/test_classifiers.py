@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from tabscope.llm.cross_entropy import SYMBOLS, losses, ngram_codes, score_documents, train_loss_tables
+from tabscope.llm.cross_entropy import pack, score_documents, unpack
 from tabscope.llm.language import UNKNOWN, identify_language, keep_known_languages, train_language_model
 from tabscope.llm.quality import score_quality, train_quality_models
 from tabscope.sources.tables import read_table
@@ -68,12 +68,44 @@ def test_quality_of_odd_rows(spark):
         assert score_quality(docs, models).where("quality between 0 and 1 and toxic between 0 and 1").count() == len(ODD)
 
 
-def test_losses_are_chances_and_tell_the_target(spark):
-    counts = np.bincount(ngram_codes("some text, and some more text"), minlength=SYMBOLS ** 4)
-    assert np.allclose(np.exp(-losses(counts)).reshape(-1, SYMBOLS).sum(axis=1), 1, atol=1e-4)
+def likely(word, before, texts, words):
+    """Chance of a word after the words before it, counted text by text."""
+    chance = 1 / words
+    for size in range(3):
+        context = tuple(before[len(before) - size:])
+        if size > len(before):
+            break
+        after = [t[i + size] for t in texts for i in range(0 if size else 1, len(t) - size) if tuple(t[i:i + size]) == context]
+        chance = (after.count(word) + 5 * chance) / (len(after) + 5)
+    return chance
+
+
+def test_word_losses_equal_counting_text_by_text(spark):
+    """Made-up texts; a document is scored by the other ones."""
+    texts = ["the cat sat on the mat", "The cat sat on the  hat", "a dog sat on the cat", "1999 and 2024", "кот и пёс", "кот и дом", "一只猫", "一只狗"]
+    docs = [["<", *t.lower().split(), ">"] if t.isascii() or " " in t else ["<", *t, ">"] for t in texts]
+    vocabulary = sorted({w for d in docs for w in d[1:]})
+    rows = spark.createDataFrame([(i, t, i % 2 == 0) for i, t in enumerate(texts)], "doc_id long, text string, good boolean")
+    for row in score_documents(rows, "good").collect():
+        doc = docs[row.doc_id]
+        for loss, kept in ((row.corpus_loss, lambda i: True), (row.target_loss, lambda i: i % 2 == 0)):
+            others = [d for i, d in enumerate(docs) if i != row.doc_id and kept(i)]
+            chances = [likely(doc[i], doc[:i], others, len(vocabulary)) for i in range(1, len(doc) - 1)]
+            assert row.n_tokens == len(chances) and np.isclose(loss, -np.mean(np.log(chances)))
+            assert np.isclose(sum(likely(w, doc[:3], others, len(vocabulary)) for w in vocabulary), 1)
+
+
+def test_packed_counts_come_back():
+    for values in ([], [3], [0, 1, 1 << 63, 5]):
+        assert unpack(pack(np.array(values, dtype=np.uint64)), len(values)).tolist() == values
+
+
+def test_likeness_tells_the_target_in_any_number_of_blocks(spark, monkeypatch):
     rows = spark.createDataFrame(invented(200, 3) + ODD, SCHEMA).selectExpr("*", "lang = 'yy' as good")
-    scores = {r.doc_id: r for r in score_documents(rows, train_loss_tables(rows, "text", "good")).collect()}
+    scores = {r.doc_id: r for r in score_documents(rows, "good").collect()}
     assert len(scores) == 204 and scores[None].score is None and scores[9001].n_tokens == 0
     own = [scores[i].score for i, _, lang, *_ in invented(200, 3) if lang == "yy"]
     rest = [scores[i].score for i, _, lang, *_ in invented(200, 3) if lang != "yy"]
     assert max(own) < 0 < min(rest)
+    monkeypatch.setattr("tabscope.llm.cross_entropy.BLOCK_BYTES", 20_000)
+    assert {r.doc_id: r for r in score_documents(rows, "good").collect()} == scores

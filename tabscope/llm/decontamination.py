@@ -114,24 +114,53 @@ class BenchmarkIndex:
         return [(int(self.ids[i]), *found) for i, found in sorted(best.items())]
 
     def _verify(self, data: bytes, item: int, place: np.ndarray, at: np.ndarray) -> tuple[int, int, int] | None:
-        """The first span of the item that reaches the bound and aligns within the edits allowed."""
+        """A span of the item that aligns within the edits allowed; all that reach the bound are tried."""
         text = self.texts[item]
         span, edits, bound = allowance(len(text))
-        _, first = np.unique(place, return_index=True)
-        place, at = place[first], at[first]
-        ends = np.searchsorted(place, place + span - Q, "right")
-        reached, tried = np.flatnonzero(ends - np.arange(len(place)) >= bound), -1
-        for i in reached:
-            start = min(int(place[i]), len(text) - span)
-            if start <= tried:
-                continue
-            begin = int(at[i]) - (int(place[i]) - start)
-            low = max(0, begin - 2 * edits)
-            found = align(text[start:start + span], data[low:begin + span + 2 * edits], edits)
-            if found:
-                return low + found[0], low + found[1], found[2]
-            tried = start + Q
-        return None
+        shared = np.cumsum(np.append(0, np.bincount(np.unique(place), minlength=len(text))))
+        starts = np.arange(len(text) - span + 1)
+        shared = shared[starts + span - Q + 1] - shared[starts]
+        reached = np.flatnonzero(shared >= bound)
+        if not len(reached):
+            return None
+        least, most = int((at - place).min()) - edits, int((at - place).max()) + edits
+
+        def aligned(start: int) -> tuple[int, int, int] | None:
+            low = max(0, start + least)
+            found = align(text[start:start + span], data[low:max(0, start + span + most)], edits)
+            return found and (low + found[0], low + found[1], found[2])
+        # The span with most shared runs is nearly always the one; the others are compared in one go.
+        found = aligned(int(shared.argmax()))
+        if found:
+            return found
+        first = int(reached[0])
+        costs = span_edits(text[first:int(reached[-1]) + span], data, first + least, most - least + 1, span, edits)
+        return aligned(first + int(costs.argmin())) if costs.min() <= edits else None
+
+
+def span_edits(pattern: bytes, text: bytes, offset: int, diagonals: int, span: int, most: int) -> np.ndarray:
+    """Edits between each span of ``pattern`` and the text near it; beyond ``most`` a lower bound.
+
+    The letter at place i of the pattern may meet those from ``offset`` + i on, over
+    ``diagonals`` places.  Places outside the text equal no letter, which costs as
+    much as leaving the letter out.
+    """
+    letters = np.full(len(pattern) + diagonals - 1, -1, dtype=np.int16)
+    low = max(0, offset)
+    high = max(low, min(len(text), offset + len(letters)))
+    letters[low - offset:high - offset] = np.frombuffer(text[low:high], dtype=np.uint8)
+    near = np.lib.stride_tricks.sliding_window_view(letters, diagonals)
+    differs = (near != np.frombuffer(pattern, dtype=np.uint8)[:, None]).astype(np.int16)
+    count, steps = len(pattern) - span + 1, np.arange(diagonals, dtype=np.int16)
+    costs = np.zeros((count, diagonals), dtype=np.int16)
+    for i in range(span):
+        best = costs + differs[i:i + count]
+        np.minimum(best[:, :-1], costs[:, 1:] + 1, out=best[:, :-1])
+        # Skipped text letters cost one each: a running minimum of cost minus position.
+        costs = np.minimum.accumulate(best - steps, axis=1) + steps
+        if costs.min() > most:
+            break
+    return costs.min(axis=1)
 
 
 def align(pattern: bytes, text: bytes, most: int) -> tuple[int, int, int] | None:

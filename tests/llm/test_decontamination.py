@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tabscope.llm.decontamination import align, benchmark_matches, drop_contaminated
+from tabscope.llm.decontamination import EDITS, SPAN, BenchmarkIndex, align, benchmark_matches, drop_contaminated
 
 
 def edit_distance_within(pattern, text):
@@ -29,6 +29,41 @@ def test_alignment_equals_cell_by_cell():
         assert edit_distance_within(pattern, text[start:end]) == edits
 
 
+def invented(draw, length):
+    """Made-up letters without repeated runs."""
+    return "".join(draw.choice("abcdefghijklmnopqrstuvwxy") for _ in range(length))
+
+
+def changed(passage, places):
+    return "".join("z" if i in places else letter for i, letter in enumerate(passage))
+
+
+def test_partial_passages_with_edits_near_an_end():
+    draw = random.Random(5)
+    item = invented(draw, 300)
+    index = BenchmarkIndex.build([(1, item)])
+    for lo, hi, places in ((40, 160, (11, 23)), (40, 160, (96, 108)), (60, 250, range(11, 95, 12)), (0, 120, (3, 9)), (180, 300, (110, 118))):
+        passage = changed(item[lo:hi], places)
+        for text in (passage, invented(draw, 90) + passage + invented(draw, 90)):
+            assert [m[0] for m in index.search(text)] == [1], (lo, hi, places)
+
+
+def test_partial_passages_equal_trying_every_span():
+    draw, seen = random.Random(6), set()
+    for _ in range(40):
+        item = invented(draw, 200)
+        lo, size = draw.randrange(60), draw.randrange(112, 140)
+        letters = list(item[lo:lo + size])
+        for _ in range(draw.randrange(4, 11)):
+            at = draw.randrange(len(letters))
+            letters[at:at + 1] = draw.choice(["", "z", letters[at] + "z"])
+        text = invented(draw, draw.choice([0, 40])) + "".join(letters) + invented(draw, draw.choice([0, 40]))
+        expected = any(align(item[i:i + SPAN].encode(), text.encode(), EDITS) for i in range(len(item) - SPAN + 1))
+        assert bool(BenchmarkIndex.build([(1, item)]).search(text)) == expected
+        seen.add(expected)
+    assert seen == {True, False}
+
+
 def test_finds_passages_and_keeps_clean_rows(spark):
     """Made-up benchmark items set into made-up texts, some with a few letters changed."""
     draw = random.Random(8)

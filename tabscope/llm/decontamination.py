@@ -62,7 +62,7 @@ def allowance(length: int) -> tuple[int, int, int]:
 @dataclass
 class BenchmarkIndex:
     """Where every run of characters stands in the benchmark items."""
-    ids: np.ndarray
+    ids: list[int | None]
     texts: list[bytes]
     keys: np.ndarray
     items: np.ndarray
@@ -71,8 +71,8 @@ class BenchmarkIndex:
     bounds: np.ndarray
 
     @classmethod
-    def build(cls, items: list[tuple[int, str | None]]) -> BenchmarkIndex:
-        found = sorted({(i, t) for i, text in items if i is not None and len(t := normal(text)) >= Q})
+    def build(cls, items: list[tuple[int | None, str | None]]) -> BenchmarkIndex:
+        found = sorted({(i, t) for i, text in items if len(t := normal(text)) >= Q}, key=lambda x: (x[0] is None, x[0] or 0, x[1]))
         runs = [grams(t) for _, t in found]
         keys = np.concatenate(runs) if runs else np.empty(0, dtype=np.uint64)
         owner = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
@@ -80,11 +80,11 @@ class BenchmarkIndex:
         order = np.argsort(keys, kind="stable")
         present = np.zeros(1 << FILTER_BITS, dtype=bool)
         present[_slot(keys)] = True
-        return cls(np.array([i for i, _ in found], dtype=np.int64), [t for _, t in found],
+        return cls([i for i, _ in found], [t for _, t in found],
                    keys[order], owner[order], places[order], present,
                    np.array([allowance(len(t))[2] for _, t in found], dtype=np.int64))
 
-    def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
+    def search(self, text: str | None) -> list[tuple[int | None, int, int, int]]:
         """Item id, first and last byte in the normal text, and edits of the best span, per item found."""
         data = normal(text)
         runs = grams(data)
@@ -111,7 +111,7 @@ class BenchmarkIndex:
                 found = self._verify(data, which, place[own], at[own])
                 if found and (which not in best or found[2] < best[which][2]):
                     best[which] = found
-        return [(int(self.ids[i]), *found) for i, found in sorted(best.items())]
+        return [(self.ids[i], *found) for i, found in sorted(best.items())]
 
     def _verify(self, data: bytes, item: int, place: np.ndarray, at: np.ndarray) -> tuple[int, int, int] | None:
         """A span of the item that aligns within the edits allowed; all that reach the bound are tried."""
@@ -189,8 +189,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """Documents that hold passages of the benchmark: one row per document row and item.
 
     Returns the document's id, ``item_id``, ``start`` and ``end`` (bytes of the
-    normal text) and ``edits``.  Null and empty texts hold nothing; items without an
-    id or with fewer than ``Q`` characters are not searched.  A benchmark over
+    normal text) and ``edits``.  Null and empty texts hold nothing; an item without an
+    id is reported with a null one, and those with fewer than ``Q`` characters are not searched.  A benchmark over
     ``ITEM_BYTES`` is searched in several blocks, each with its own pass.
     """
     schema = "id long, item_id long, start long, end long, edits int"

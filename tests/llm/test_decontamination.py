@@ -87,3 +87,11 @@ def test_finds_passages_and_keeps_clean_rows(spark):
     assert kept.columns == docs.columns and kept.count() == len(rows) - len(expected)
     assert benchmark_matches(docs, benchmark.limit(0)).count() == 0
     assert benchmark_matches(docs.limit(0), benchmark).count() == 0
+
+
+def test_items_without_an_id_are_found(spark):
+    passage = invented(random.Random(7), 200)
+    docs = spark.createDataFrame([(1, "so " + passage), (2, "nothing of it")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, passage), (3, passage)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, benchmark).collect()} == {(1, None), (1, 3)}
+    assert [r.doc_id for r in drop_contaminated(docs, benchmark.where("item_id is null")).collect()] == [2]

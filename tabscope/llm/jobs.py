@@ -6,6 +6,12 @@ stay small; the operators behind them return the texts.
 
 from __future__ import annotations
 
+import os
+import uuid
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +25,11 @@ from tabscope.llm.mixing import plan_copies
 from tabscope.llm.near_duplicates import near_duplicate_classes
 from tabscope.llm.quality import score_quality, train_quality_models
 from tabscope.llm.repeated_passages import remove_repeated_passages
+from tabscope.llm.phrases import collocations
 from tabscope.llm.sharding import shard_documents
+from tabscope.llm.token_files import read_token_files, with_starts, write_token_files
 from tabscope.operators.joins import lookup_join
-from tabscope.session import ship_package
+from tabscope.session import ship_package, workspace
 from tabscope.sources.tables import read_table
 
 DOCUMENTS = "documents"
@@ -103,3 +111,28 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of near copies of each document, named by its smallest id."""
     ship_package(spark)
     return near_duplicate_classes(read_table(spark, base_dir, DOCUMENTS))
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    ship_package(spark)
+    return collocations(read_table(spark, base_dir, DOCUMENTS))
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files, and report place, length and checksum of each as read back."""
+    ship_package(spark)
+    path = workspace(spark, "tokens", uuid.uuid4().hex)
+    write_token_files(read_table(spark, base_dir, DOCUMENTS), path,
+                      os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = batch.column("tokens")
+            ends, ids = tokens.offsets.to_numpy(), tokens.values.to_numpy().astype("<u4")
+            sums = [zlib.crc32(ids[lo:hi].tobytes()) for lo, hi in zip(ends[:-1], ends[1:])]
+            yield pa.record_batch({**{c: batch.column(c) for c in ("id", "file", "row")}, "n_tokens": tokens.value_lengths().cast("long"),
+                                   "ids_crc32": pa.array(sums, pa.int64())})
+
+    rows = read_token_files(spark, path).mapInArrow(checksums, "id long, file string, row long, n_tokens long, ids_crc32 long")
+    return with_starts(rows).select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")

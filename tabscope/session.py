@@ -12,6 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +63,15 @@ def stream_workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([_root(spark), "streams", *parts])
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new shared folder for tables that are needed only within the ``with`` block; it goes at the end."""
+    folder = workspace(spark, name, uuid.uuid4().hex)
+    yield folder
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in whatever file system the path names."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

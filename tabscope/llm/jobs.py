@@ -131,7 +131,7 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
             tokens = batch.column("tokens")
             ends, ids = tokens.offsets.to_numpy(), tokens.values.to_numpy().astype("<u4")
             sums = [zlib.crc32(ids[lo:hi].tobytes()) for lo, hi in zip(ends[:-1], ends[1:])]
-            yield pa.record_batch({**{c: batch.column(c) for c in ("id", "file", "row")}, "n_tokens": tokens.value_lengths().cast("long"),
+            yield pa.record_batch({**{c: batch.column(c) for c in ("id", "file", "row")}, "n_tokens": tokens.value_lengths().cast(pa.int64()),
                                    "ids_crc32": pa.array(sums, pa.int64())})
 
     rows = read_token_files(spark, path).mapInArrow(checksums, "id long, file string, row long, n_tokens long, ids_crc32 long")

@@ -134,5 +134,6 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
             yield pa.record_batch({**{c: batch.column(c) for c in ("id", "file", "row")}, "n_tokens": tokens.value_lengths().cast(pa.int64()),
                                    "ids_crc32": pa.array(sums, pa.int64())})
 
-    rows = read_token_files(spark, path).mapInArrow(checksums, "id long, file string, row long, n_tokens long, ids_crc32 long")
-    return with_starts(rows).select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+    written = read_token_files(spark, path)
+    rows = written.mapInArrow(checksums, "id long, file string, row long, n_tokens long, ids_crc32 long")
+    return with_starts(rows, written).select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")

@@ -12,6 +12,7 @@ hashes.  Other columns are not written, whatever their names.
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterator
 
@@ -28,9 +29,9 @@ from tabscope.operators.joins import lookup_join
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 # Text encoded at a time.
-STEP_BYTES = 16 << 20
+STEP_BYTES = 4 << 20
 # Distinct parts of texts that an encoder remembers, about 150 bytes each.
-KNOWN_PARTS = 1 << 20
+KNOWN_PARTS = 3 << 18
 
 _BYTES = np.arange(256)
 _BLANK, _MARK = np.isin(_BYTES, [32, 10]), np.isin(_BYTES, list(b".,;:!?"))
@@ -91,7 +92,7 @@ class TextEncoder:
         bounds = np.sort(np.concatenate([_cuts(data), ends]), kind="stable")
         bounds = bounds[run_starts(bounds)]
         parts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
-        which = self._numbers(parts.dictionary.to_pylist())[parts.indices.to_numpy()]
+        which = self._numbers(parts.dictionary.to_numpy(zero_copy_only=False).tolist())[parts.indices.to_numpy()]
         firsts = np.searchsorted(bounds, ends)
         which = np.insert(which, firsts[1:], 0)
         starts = np.array(self.ends)
@@ -122,6 +123,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         model = spark.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         tokenizer = Tokenizer.from_str(model.value)
         tokenizer.encode_special_tokens = True  # a text that spells an end mark does not end there
         encoder = TextEncoder(tokenizer, end_id)
@@ -147,13 +149,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                                            F.col("_metadata.row_index").alias("row"))
 
 
-def with_starts(rows: DataFrame) -> DataFrame:
+def with_starts(rows: DataFrame, written: DataFrame | None = None) -> DataFrame:
     """Add ``start``, the number of tokens of all documents before each row.
 
     ``rows`` needs ``file``, ``row`` and ``n_tokens`` of all written rows.  Sums run
-    within files; one total per file leads from each file to the next.
+    within files; one total per file leads from each file to the next.  The totals
+    come from ``written``, the rows as they were read, where ``rows`` cost more work.
     """
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
+    files = (written or rows).groupBy("file").agg(F.sum("n_tokens").alias("total"))
     before = files.select("file", (F.sum("total").over(Window.orderBy("file")) - F.col("total")).alias("before"))
     inside = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("row")) - F.col("n_tokens")
     return (lookup_join(rows.withColumn("inside", inside), before, ["file"])

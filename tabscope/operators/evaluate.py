@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscope.functions.stats import nan_to_null
-from tabscope.operators.quantiles import ranked_values
+from tabscope.operators.quantiles import ranked_values, running_totals
 
 
 # --- classification -------------------------------------------------------------------
@@ -104,6 +104,48 @@ def roc_points(groups: DataFrame) -> DataFrame:
                     ((F.lit(n) - F.col("neg_below")) / F.lit(n) if n else F.lit(None).cast("double")).alias("fpr"))
 
 
+def class_score_groups(rows: DataFrame, label: str, scores: str) -> DataFrame:
+    """``class_text, score, pos, neg`` for every class and distinct score of it.
+
+    ``rows`` holds weighted rows: a ``label``, a map ``scores`` from classes to
+    scores above 0, and ``weight``, how many rows it stands for.  A class that a map
+    lacks has score 0 there; those rows are counted from the totals, never listed,
+    so the table grows with the scores that models give, not with classes x rows.
+    """
+    given = (rows.select(label, "weight", F.explode(scores).alias("class_text", "score")).where("score > 0")
+             .groupBy("class_text", "score")
+             .agg(F.sum(F.when(F.col(label) == F.col("class_text"), F.col("weight")).otherwise(0)).alias("pos"),
+                  F.sum("weight").alias("all")))
+    # One row per class from here to the join: totals, and what the given scores leave for score 0.
+    classes = rows.groupBy(F.col(label).alias("class_text")).agg(F.sum("weight").alias("labelled"))
+    every = rows.agg(F.sum("weight").alias("rows"))
+    seen = given.groupBy("class_text").agg(F.sum("pos").alias("pos"), F.sum("all").alias("all"))
+    rest = (classes.join(seen, "class_text", "left").crossJoin(F.broadcast(every)).na.fill(0, ["pos", "all"])
+            .select("class_text", F.lit(0.0).alias("score"), (F.col("labelled") - F.col("pos")).alias("pos"),
+                    (F.col("rows") - F.col("all")).alias("all")).where("all > 0"))
+    return given.unionByName(rest).select("class_text", "score", "pos", (F.col("all") - F.col("pos")).alias("neg"))
+
+
+def class_roc(groups: DataFrame) -> DataFrame:
+    """ROC curve and exact AUC of each class against all others, from :func:`class_score_groups`.
+
+    Rates and areas are null where a class has no positives or no negatives;
+    ``macro_auc`` is the plain mean of the areas.
+    """
+    ranked = running_totals(groups.withColumns({"_down": -F.col("score"), "one": F.lit(1)}), ["class_text"], "_down",
+                            ["pos", "neg", "one"])
+    above = F.col("neg_upto") - F.col("neg")
+    # The table of areas has one row per class.
+    areas = (ranked.groupBy("class_text").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+                                              F.sum(F.col("pos") * (above + F.col("neg") / 2)).alias("lost"))
+             .withColumn("area", 1 - F.try_divide("lost", F.col("P") * F.col("N"))))
+    mean = areas.agg(F.avg("area").alias("mean"))
+    return (ranked.join(F.broadcast(areas), "class_text").crossJoin(F.broadcast(mean))
+            .select("class_text", F.col("one_upto").cast("int").alias("point"), F.col("score").alias("threshold"),
+                    F.try_divide("pos_upto", "P").alias("tpr"), F.try_divide("neg_upto", "N").alias("fpr"),
+                    F.round("area", 4).alias("auc"), F.round("mean", 4).alias("macro_auc")))
+
+
 # --- regression -----------------------------------------------------------------------
 
 def regression_errors(df: DataFrame, actual: Column, predicted: Column) -> DataFrame:

@@ -56,6 +56,23 @@ def ranked_values(vc: DataFrame, keys: Sequence[str], value: str, count: str = "
             .drop("_pid", "_start"))
 
 
+def running_totals(df: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str]) -> DataFrame:
+    """Add ``<count>_upto``: the sum of each count over the rows of the same keys up to this one in ``order``.
+
+    Works as :func:`ranked_values` does, so a key with very many rows is spread over tasks.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = checkpoint(df.repartitionByRange(parts, *keys, order).withColumn("_pid", F.spark_partition_id()))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_pid", *keys).agg(*[F.sum(c).alias(f"_{c}") for c in counts])
+    # One row per (partition, key): bounded by shuffle partitions x keys.
+    starts = F.broadcast(starts.select("_pid", *keys, *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}")
+                                                        for c in counts]))
+    inside = Window.partitionBy("_pid", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = ranged.join(starts, ["_pid", *keys])
+    return joined.select(*df.columns, *[(F.col(f"_{c}") + F.sum(c).over(inside)).alias(f"{c}_upto") for c in counts])
+
+
 def exact_quantiles(vc: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                     count: str = "cnt") -> DataFrame:
     """Linear-interpolation quantiles per key.

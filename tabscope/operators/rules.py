@@ -73,29 +73,46 @@ WARNINGS = [
 ]
 
 
+def warned_columns(columns: list[dict], rows: int) -> list[tuple[Rule, dict]]:
+    """Warning rules with the columns that they fit, rule by rule, columns in schema order inside a rule."""
+    return [found for group in WARNINGS for found in matches(group, columns, rows)]
+
+
 def warnings(p: TableProfile) -> list[dict]:
-    """Data-quality warnings, rule by rule, columns in schema order inside a rule."""
+    """Data-quality warnings with their messages."""
     return numbered({"column_name": c["name"], "rule": rule.name,
                      "message": f"Column '{c['name']}' " + rule.text.format(**c)}
-                    for group in WARNINGS for rule, c in matches(group, p.columns, p.num_rows))
+                    for rule, c in warned_columns(p.columns, p.num_rows))
 
 
 SCORE_WEIGHTS = {"completeness": 0.30, "uniqueness": 0.20, "consistency": 0.25, "validity": 0.25}
 GRADES = [(90, "A"), (75, "B"), (60, "C"), (0, "D")]
 
 
+def quality_parts(columns: list[dict], rows: int, missing_pct: float, duplicate_pct: float, warned: int) -> dict:
+    """The four parts of the score, unrounded; all 0 for an empty table."""
+    if not rows or not columns:
+        return dict.fromkeys(SCORE_WEIGHTS, 0.0)
+    faults = sum(is_constant(c) + (c["missing_pct"] > 50) for c in columns)
+    losses = {"completeness": missing_pct, "uniqueness": duplicate_pct,
+              "consistency": 100.0 * faults / len(columns), "validity": 30.0 * warned / len(columns)}
+    return {part: max(0.0, 100.0 - loss) for part, loss in losses.items()}
+
+
+def weighted_score(parts: dict) -> float:
+    return sum(weight * parts[part] for part, weight in SCORE_WEIGHTS.items())
+
+
+def grade(overall: float) -> str:
+    """Grade of a score rounded to one decimal."""
+    return next(letter for least, letter in GRADES if overall >= least)
+
+
 def quality_score(p: TableProfile) -> dict:
     """0-100 score, its four parts and a grade; an empty table scores 0."""
-    parts = dict.fromkeys(SCORE_WEIGHTS, 0.0)
-    if p.num_rows and p.num_columns:
-        faults = sum(is_constant(c) + (c["missing_pct"] > 50) for c in p.columns)
-        losses = {"completeness": p.shape["missing_cells_pct"], "uniqueness": p.duplicates["duplicate_pct"],
-                  "consistency": 100.0 * faults / p.num_columns,
-                  "validity": 30.0 * len(warnings(p)) / p.num_columns}
-        parts = {part: max(0.0, 100.0 - loss) for part, loss in losses.items()}
-    overall = round(sum(weight * parts[part] for part, weight in SCORE_WEIGHTS.items()), 1)
-    grade = next(letter for least, letter in GRADES if overall >= least)
-    return {"overall": overall, "grade": grade, **{part: round(value, 1) for part, value in parts.items()}}
+    parts = quality_parts(p.columns, p.num_rows, p.shape["missing_cells_pct"], p.duplicates["duplicate_pct"], len(warnings(p)))
+    overall = round(weighted_score(parts), 1)
+    return {"overall": overall, "grade": grade(overall), **{part: round(value, 1) for part, value in parts.items()}}
 
 
 # --- recommendations --------------------------------------------------------------------------

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabscope.operators import columns as cols
 from tabscope.operators import rules
+from tabscope.operators.groups import group_quality
 from tabscope.operators.profile import TableProfile, imbalance, task_type_for
 from tabscope.plans import job
 from tabscope.sources.tables import LISTINGS, PAYMENTS, raw_tables, read_table
@@ -119,6 +120,13 @@ def profile_warnings(spark: SparkSession, base_dir: str) -> DataFrame:
                                  "seq int, column_name string, rule string, message string")
 
 
+@job
+def merchant_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data quality of every merchant's payments, as if each merchant had uploaded a file of its own."""
+    payments = read_table(spark, base_dir, PAYMENTS)
+    return group_quality(payments, "merchant_id", cols.column_types(payments))
+
+
 @job
 def profile_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prioritised preparation recommendations for card_payments with target fraud."""

@@ -21,6 +21,18 @@ def _listings(spark, base_dir):
     return read_table(spark, base_dir, LISTINGS)
 
 
+@job
+def multiclass_roc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ROC curve of every energy label, scored by its share among the listings of the same building year."""
+    counts = (_listings(spark, base_dir).where("energy_label is not null")
+              .groupBy("year_built", "energy_label").agg(F.count("*").alias("weight")))
+    # A building year has as many entries as there are labels.
+    years = counts.groupBy("year_built").agg(F.sum("weight").alias("n"), F.collect_list(F.struct("energy_label", "weight")).alias("labels"))
+    shares = F.map_from_entries(F.transform("labels", lambda x: F.struct(x["energy_label"], x["weight"] / F.col("n"))))
+    rows = years.select(shares.alias("scores"), F.explode("labels").alias("row")).select("scores", "row.*")
+    return ev.class_roc(ev.class_score_groups(rows, "energy_label", "scores"))
+
+
 # --- classification against a given prediction column ---------------------------------------
 
 @job

@@ -17,6 +17,7 @@ QUERIES = {
     "class_balance": advice.class_balance,
     "confusion_matrix": evaluation.confusion_matrix,
     "roc_auc": evaluation.roc_auc,
+    "multiclass_roc": evaluation.multiclass_roc,
     "regression_metrics": evaluation.regression_metrics,
     "linear_fit_exact": evaluation.linear_fit_exact,
     "ridge_fit_exact": evaluation.ridge_fit_exact,
@@ -80,7 +81,8 @@ def test_query_matches_sql(spark, sf_mid, name):
 
 
 ODD_CHECKED = ["column_stats_numeric", "missing_by_column", "duplicate_rows", "time_range", "class_balance",
-               "top_values_string", "prep_impute_median", "store_profile_upsert"]
+               "top_values_string", "prep_impute_median", "store_profile_upsert",
+               "multiclass_roc"]
 
 
 @pytest.mark.parametrize("name", ODD_CHECKED)

@@ -32,6 +32,8 @@ from tabscope.functions.types import (
 )
 from tabscope.operators.quantiles import exact_quantiles, quantiles_wide, value_counts
 
+# Doubles hold all integers below this one.
+WHOLE_DOUBLES = 1 << 53
 QUANTILE_PROBS = (0.05, 0.25, 0.5, 0.75, 0.95)
 QUANTILE_NAMES = ("p5", "p25", "p50", "p75", "p95")
 
@@ -141,16 +143,24 @@ def missing_share(df: DataFrame) -> DataFrame:
 # --- value-count tables ------------------------------------------------------------
 
 def numeric_long(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """``column_name, value`` for non-missing numeric cells (double, -0.0 as 0.0)."""
+    """``column_name, value, exact`` for non-missing numeric cells.
+
+    ``value`` is a double (-0.0 as 0.0); ``exact`` tells numbers apart that a double
+    can't: a hash of large integers and of decimals, else 0.
+    """
     fields = [f for f in df.schema.fields if is_numeric_type(f.dataType)
               and (names is None or f.name in names)]
     structs = []
     for f in fields:
         x = clean_numeric(f.name, f.dataType)
-        structs.append(F.struct(F.lit(f.name).alias("column_name"),
-                                F.when(x == 0, F.lit(0.0)).otherwise(x).alias("value")))
+        exact = F.lit(0).cast("long")
+        if isinstance(f.dataType, (T.LongType, T.DecimalType)):
+            whole = isinstance(f.dataType, T.LongType)
+            exact = F.when(F.abs(x) < (WHOLE_DOUBLES if whole else 0), exact).otherwise(F.xxhash64(col(f.name)))
+        structs.append(F.struct(F.lit(f.name).alias("column_name"), F.when(x == 0, F.lit(0.0)).otherwise(x).alias("value"),
+                                exact.alias("exact")))
     if not structs:
-        return df.sparkSession.createDataFrame([], "column_name string, value double")
+        return df.sparkSession.createDataFrame([], "column_name string, value double, exact long")
     return df.select(_inline(structs)).where(F.col("value").isNotNull())
 
 
@@ -167,7 +177,7 @@ def text_long(df: DataFrame, names: Sequence[str] | None = None,
 
 
 def numeric_value_counts(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    return value_counts(numeric_long(df, names), ["column_name"], "value")
+    return value_counts(numeric_long(df, names), ["column_name", "exact"], "value")
 
 
 def text_value_counts(df: DataFrame, names: Sequence[str] | None = None,

@@ -29,10 +29,11 @@ from pyspark.ml.regression import (
     LinearRegression,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabscope.functions.types import INTEGER_TYPES
 from tabscope.operators import evaluate as ev
 from tabscope.operators.features import FeatureSpec, add_label, exact_sample, fit_feature_pipeline, stratified_split
 from tabscope.session import workspace
@@ -229,13 +230,25 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def read_as(value: Column, given: T.DataType, wanted: T.DataType) -> Column:
+    """A value as another type; null where it doesn't read as one.
+
+    Text such as "5.0" or "1e3" is a whole number too; "5.5" is none.
+    """
+    read = value.try_cast(wanted)
+    if isinstance(given, T.StringType) and isinstance(wanted, INTEGER_TYPES):
+        number = value.try_cast("double")
+        return F.coalesce(read, F.when(number == F.floor(number), number.try_cast(wanted)))
+    return read
+
+
 def coerce_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast columns to the types of the training rows; numeric-looking text becomes a
-    number.  What cannot be cast, and columns that ``df`` lacks, count as missing."""
+    """Read columns as the types of the training rows, never by what their values look
+    like.  What cannot be read, and columns that ``df`` lacks, count as missing."""
     casts = {}
     for f in schema.fields:
         if f.name not in df.columns:
             casts[f.name] = F.lit(None).cast(f.dataType)
         elif df.schema[f.name].dataType != f.dataType:
-            casts[f.name] = F.col(f"`{f.name}`").try_cast(f.dataType)
+            casts[f.name] = read_as(F.col(f"`{f.name}`"), df.schema[f.name].dataType, f.dataType)
     return df.withColumns(casts) if casts else df

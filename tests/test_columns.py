@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -109,3 +110,12 @@ def test_memory_size_rule(spark):
     df = spark.createDataFrame([("ab", 1, [1, None, 2]), (None, None, None)], "s string, i int, a array<int>")
     got = {r["column_name"]: r["bytes"] for r in cols.memory_size(df).collect()}
     assert got == {"s": 2, "i": 4, "a": 8, None: 14}
+
+
+def test_large_numbers_are_counted_in_their_own_type(spark):
+    big = 1 << 53
+    rows = [(big, Decimal("0.1")), (big + 1, Decimal("0.10000000000000000001")), (big + 1, Decimal("0.1")), (3, None)]
+    df = spark.createDataFrame(rows, "a long, b decimal(30, 20)")
+    assert {r["column_name"]: r["unique_count"] for r in cols.distinct_counts(df).collect()} == {"a": 3, "b": 2}
+    stats = {r["column_name"]: r for r in cols.numeric_column_stats(df).collect()}
+    assert stats["a"]["unique_count"] == 3 and stats["a"]["p50"] == float(big)

@@ -7,6 +7,7 @@ import json
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabscope.operators import models as mdl
 
@@ -47,3 +48,14 @@ def test_scores_rows_without_target_and_with_numbers_as_text(spark):
     odd = spark.createDataFrame([(1, "no number", "never seen"), (2, None, None)], "id long, size string, code string")
     assert all(0.0 <= p <= 1.0 for p in scores(odd).values())
     assert len(scores(odd.drop("code"))) == 2
+
+
+def test_text_is_read_by_the_type_of_the_training_rows(spark):
+    wanted = T.StructType([T.StructField("count", T.LongType()), T.StructField("small", T.IntegerType()),
+                           T.StructField("size", T.DoubleType()), T.StructField("on", T.BooleanType())])
+    rows = [("5.0", "7", "5.5", "true"), ("5.5", "3e9", "no", "maybe"), ("9007199254740993", "-1e2", "nan", None), ("", " 4 ", "", "")]
+    got = [tuple(r) for r in mdl.coerce_to_schema(spark.createDataFrame(rows, "count string, small string, size string, on string"), wanted).collect()]
+    assert got[0] == (5, 7, 5.5, True)
+    assert got[1] == (None, None, None, None)
+    assert got[2][:2] == (9007199254740993, -100) and got[2][2] != got[2][2] and got[2][3] is None
+    assert got[3] == (None, 4, None, None)

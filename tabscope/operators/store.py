@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabscope.operators.joins import lookup_join
 from tabscope.operators.quantiles import ranked_values
-from tabscope.session import path_exists, workspace
+from tabscope.session import checkpoint, path_exists, workspace
 
 PROFILE_COLUMNS = ["profile_id", "user_id", "file_name", "file_hash", "file_format", "file_size", "num_rows",
                    "num_columns", "result", "preprocessing_ops", "preprocessed_result", "created_at", "saved_at"]
@@ -118,34 +119,38 @@ def _block_topk(k: int):
     return run
 
 
-def group_topk_cosine(vectors: DataFrame, group_cols: Sequence[str], k: int = 5,
-                      block_size: int = BLOCK_SIZE, rank: bool = True) -> DataFrame:
-    """Exact top-``k`` cosine neighbours of each vector within its group.
+def _topk_in_blocks(queries: DataFrame, candidates: DataFrame, group_cols: Sequence[str], k: int,
+                    block_size: int) -> DataFrame:
+    """Best ``k`` candidates of each query by block pair of its group, unranked.
 
-    ``vectors`` has ``pid``, ``vec`` (array<double>) and the group columns.
-    Each group is cut into blocks of about ``block_size`` vectors; every block
-    pair of a group is one pandas task that multiplies the two blocks and keeps
-    only the ``k`` best per query row, so no task holds more than two blocks
-    and only ``k`` rows per query and block pair are emitted, never all pairs.
+    Each pair of blocks is one pandas task that multiplies them and keeps only the
+    ``k`` best per query, so no task holds more than two blocks and never all pairs.
     """
-    sizes = vectors.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    nb = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size))).cast("int")
-    v = (vectors.join(sizes, list(group_cols))
-         .withColumn("_nb", nb)
-         .withColumn("_blk", F.pmod(F.xxhash64("pid"), F.col("_nb")).cast("int")))
-    others = F.sequence(F.lit(0), F.col("_nb") - 1)
-    as_query = v.select(*group_cols, F.col("_blk").alias("bi"), F.explode(others).alias("bj"),
-                        F.lit(0).alias("side"), "pid", "vec")
-    as_cand = v.select(*group_cols, F.explode(others).alias("bi"), F.col("_blk").alias("bj"),
-                       F.lit(1).alias("side"), "pid", "vec")
-    pairs = as_query.unionByName(as_cand)
-    part = pairs.groupBy(*group_cols, "bi", "bj").applyInPandas(
-        _block_topk(k), "profile_id long, neighbor_id long, score double")
-    if not rank:
-        return part
+    keys = list(group_cols)
+    sides = []
+    for frame, blocks in ((queries, "_nq"), (candidates, "_nc")):
+        count = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(block_size))).cast("int")
+        sides.append(frame.groupBy(*keys).agg(count.alias(blocks)))
+    sizes = checkpoint(sides[0].join(sides[1], keys))
+
+    def dealt(frame: DataFrame, own: str, other: str, names: tuple[str, str], side: int) -> DataFrame:
+        return lookup_join(frame.select(*keys, "pid", "vec"), sizes, keys, salt_from="pid").select(
+            *keys, F.pmod(F.xxhash64("pid"), F.col(own)).cast("int").alias(names[0]),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(names[1]), F.lit(side).alias("side"), "pid", "vec")
+
+    pairs = dealt(queries, "_nq", "_nc", ("bi", "bj"), 0).unionByName(dealt(candidates, "_nc", "_nq", ("bj", "bi"), 1))
+    return pairs.groupBy(*keys, "bi", "bj").applyInPandas(_block_topk(k), "profile_id long, neighbor_id long, score double")
+
+
+def _ranked_neighbours(found: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("profile_id").orderBy(F.desc("score"), F.asc("neighbor_id"))
-    return (part.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k))
+    return (found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select("profile_id", "rank", "neighbor_id", "score"))
+
+
+def group_topk_cosine(vectors: DataFrame, group_cols: Sequence[str], k: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Exact top-``k`` cosine neighbours of each vector (``pid``, ``vec``) within its group."""
+    return _ranked_neighbours(_topk_in_blocks(vectors, vectors, group_cols, k, block_size), k)
 
 
 def embedded_profiles(profiles: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -161,52 +166,63 @@ def embedded_profiles(profiles: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def similar_profiles(profiles: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
-    emb = embedded_profiles(profiles, vectors)
-    return group_topk_cosine(emb, ["owner"], k).select("profile_id", "rank", "neighbor_id", "score")
-
-
-def _hyperplane_codes(planes: np.ndarray):
-    """Vectorised random-hyperplane signature: one integer code per hash table."""
-    weights = (1 << np.arange(planes.shape[1])).astype(np.int64)
+    return group_topk_cosine(embedded_profiles(profiles, vectors), ["owner"], k)
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def codes(vecs: pd.Series) -> pd.Series:
-        if len(vecs) == 0:
-            return pd.Series([], dtype=object)
-        m = np.stack(vecs.to_numpy()).astype(np.float64)
-        bits = np.einsum("nd,tbd->ntb", m, planes) >= 0
-        return pd.Series(list((bits * weights).sum(axis=2).astype(np.int32)))
 
-    return codes
+def _likeness(vecs: pd.Series, centres: np.ndarray, cells: pd.Series) -> np.ndarray:
+    """Cosine of each vector with the centres that its owner uses, -inf for the others."""
+    rows = np.stack(vecs.to_numpy()).astype(np.float32)
+    return np.where(np.arange(len(centres)) < cells.to_numpy()[:, None], rows @ centres.T, -np.inf)
 
 
-def similar_profiles_lsh(profiles: DataFrame, vectors: DataFrame, k: int = 5, tables: int = 8,
-                         bits: int = 3, exact_below: int = 4096, seed: int = 7) -> DataFrame:
-    """Approximate neighbours for large stores.
+def indexed_neighbours(emb: DataFrame, k: int = 5, cell_size: int = 64, probes: int = 8, most_cells: int = 1024) -> DataFrame:
+    """Approximate top-``k`` cosine neighbours with the same ``owner``, by an index of cells.
 
-    Owners with at most ``exact_below`` embedded profiles are searched exactly
-    (a few blocks).  Larger owners are cut by random-hyperplane signatures:
-    candidates share the owner and a bucket in at least one of ``tables`` hash
-    tables of ``bits`` planes each.  Scores of returned neighbours are exact.
+    The index is a list of centres, at most ``most_cells`` vectors drawn by the hash
+    of their ids.  An owner with n vectors uses the first n / ``cell_size`` of them,
+    and each of its vectors lies in the cell of its nearest centre.  A query visits
+    the ``probes`` nearest cells, and further ones while these hold fewer than 4 x
+    ``k`` other vectors, so it finds something wherever there is something.  Scores
+    of the neighbours are exact.
     """
-    emb = embedded_profiles(profiles, vectors)
-    first = emb.select("vec").take(1)
-    dim = len(first[0]["vec"]) if first else 1
-    rng = np.random.default_rng(seed)
-    planes = rng.standard_normal((tables, bits, dim))
-    hashes = _hyperplane_codes(planes)
-    sizes = emb.groupBy("owner").agg(F.count(F.lit(1)).alias("_n"))
-    exact_sig = F.array(F.struct(F.lit(-1).alias("t"), F.lit(0).alias("h")))
-    lsh_sig = F.transform(hashes(F.col("vec")), lambda h, i: F.struct(i.alias("t"), h.alias("h")))
-    sig = F.when(F.col("_n") <= exact_below, exact_sig).otherwise(lsh_sig)
-    bucketed = (emb.join(sizes, "owner").select("pid", "owner", "vec", F.explode(sig).alias("sig"))
-                .select("pid", "owner", "vec", F.col("sig.t").alias("t"), F.col("sig.h").alias("h")))
-    # A neighbour met in several hash tables counts once before ranking.
-    cand = group_topk_cosine(bucketed, ["owner", "t", "h"], k, rank=False)
-    merged = cand.dropDuplicates(["profile_id", "neighbor_id"])
-    w = Window.partitionBy("profile_id").orderBy(F.desc("score"), F.asc("neighbor_id"))
-    return (merged.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-            .select("profile_id", "rank", "neighbor_id", "score"))
+    owners = emb.groupBy("owner").agg(F.count(F.lit(1)).alias("n"))
+    cells = F.least(F.ceil(F.col("n") / cell_size), F.lit(most_cells)).cast("int")
+    owners = checkpoint(owners.select("owner", cells.alias("cells")))
+    needed = owners.agg(F.max("cells")).first()[0] or 0
+    drawn = emb.orderBy(F.xxhash64("pid"), "pid").limit(needed).select("vec").collect()
+    centres = np.array([r["vec"] for r in drawn], dtype=np.float32)
+    centres /= np.maximum(np.linalg.norm(centres, axis=-1, keepdims=True), 1e-12)
+    shared = emb.sparkSession.sparkContext.broadcast(centres)
+
+    @F.pandas_udf("int")
+    def nearest(vecs: pd.Series, cells: pd.Series) -> pd.Series:
+        return pd.Series(_likeness(vecs, shared.value, cells).argmax(axis=1) if len(vecs) else [], dtype="int32")
+
+    @F.pandas_udf("array<int>")
+    def visited(vecs: pd.Series, cells: pd.Series, counts: pd.Series) -> pd.Series:
+        out = []
+        for row, number, held in zip(_likeness(vecs, shared.value, cells) if len(vecs) else [], cells, counts):
+            size = np.zeros(number, dtype=np.int64)
+            size[[c["cell"] for c in held]] = [c["n"] for c in held]
+            order = np.argsort(-row[:number], kind="stable")
+            order = order[size[order] > 0]
+            # The query itself is one of those held.
+            enough = np.searchsorted(np.cumsum(size[order]), 4 * k + 1) + 1
+            out.append(order[:max(probes, enough)].astype(np.int32))
+        return pd.Series(out, dtype=object)
+
+    placed = checkpoint(lookup_join(emb, owners, ["owner"], salt_from="pid").withColumn("cell", nearest("vec", "cells")))
+    counts = placed.groupBy("owner", "cell").agg(F.count(F.lit(1)).alias("n"))
+    # At most ``most_cells`` entries for an owner.
+    counts = counts.groupBy("owner").agg(F.collect_list(F.struct("cell", "n")).alias("held"))
+    queries = (lookup_join(placed.drop("cell"), counts, ["owner"], salt_from="pid")
+               .select("owner", "pid", "vec", F.explode(visited("vec", "cells", "held")).alias("cell")))
+    return _ranked_neighbours(_topk_in_blocks(queries, placed, ["owner", "cell"], k, BLOCK_SIZE), k)
+
+
+def similar_profiles_indexed(profiles: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
+    """Approximate neighbours for large stores."""
+    return indexed_neighbours(embedded_profiles(profiles, vectors), k)
 
 
 # --- uploads --------------------------------------------------------------------------

@@ -73,8 +73,8 @@ def similar_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @job
 def similar_profiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate five nearest same-owner profiles via random-hyperplane buckets."""
-    return store.similar_profiles_lsh(_profiles(spark, base_dir), read_table(spark, base_dir, "profile_vectors"))
+    """Approximate five nearest same-owner profiles through an index of cells."""
+    return store.similar_profiles_indexed(_profiles(spark, base_dir), read_table(spark, base_dir, "profile_vectors"))
 
 
 def _num_text(path: str):

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tabscope.operators import store
+from tabscope.session import ship_package
 
 
 def test_latest_per_key_ties_and_repeats(spark):
@@ -61,27 +62,28 @@ def test_reuse_lookup_window(spark):
     assert out == {1: None, 2: 1, 3: None, 4: None, 5: 3}
 
 
-def test_lsh_neighbours_are_genuine_with_exact_scores(spark):
-    rng = np.random.default_rng(9)
-    centres = rng.normal(size=(4, 16))
-    vecs = np.vstack([c + 0.05 * rng.normal(size=(25, 16)) for c in centres])
-    profiles = spark.createDataFrame([(i, 1, dt.datetime(2025, 1, 1)) for i in range(100)],
-                                     "profile_id long, user_id long, saved_at timestamp")
-    vectors = spark.createDataFrame([(i, dt.datetime(2025, 1, 2), [float(x) for x in vecs[i]]) for i in range(100)],
-                                    "profile_id long, embedded_at timestamp, embedding array<float>")
-    approx = store.similar_profiles_lsh(profiles, vectors, exact_below=0).collect()
-    exact = store.similar_profiles(profiles, vectors).collect()
-    exact_sets = {}
-    for r in exact:
-        exact_sets.setdefault(r["profile_id"], set()).add(r["neighbor_id"])
-    unit = vecs.astype(np.float32).astype(np.float64)
-    unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
-    hits = 0
-    for r in approx:
-        assert r["neighbor_id"] != r["profile_id"]
-        assert r["score"] == pytest.approx(round(float(unit[r["profile_id"]] @ unit[r["neighbor_id"]]), 4), abs=1e-4)
-        hits += r["neighbor_id"] in exact_sets[r["profile_id"]]
-    assert hits / sum(len(v) for v in exact_sets.values()) >= 0.9
+@pytest.mark.parametrize("cell_size, probes", [(64, 8), (8, 3)])
+def test_index_finds_most_neighbours_and_always_some(spark, cell_size, probes):
+    """Vectors in groups, one owner with a third of them, and owners with two or one."""
+    ship_package(spark)
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((30, 24))
+    vecs = np.concatenate([centres[rng.integers(0, 30, 900)] + 0.35 * rng.standard_normal((900, 24)), rng.standard_normal((21, 24))])
+    owners = [1] * 600 + [2 + i % 5 for i in range(300)] + [100 + i // 2 for i in range(21)]
+    emb = spark.createDataFrame([(i, o, v.tolist()) for i, (o, v) in enumerate(zip(owners, vecs))], "pid long, owner long, vec array<double>")
+    found = {}
+    for r in store.indexed_neighbours(emb, cell_size=cell_size, probes=probes).collect():
+        found.setdefault(r["profile_id"], []).append((r["rank"], r["neighbor_id"], r["score"]))
+    unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    hits = total = 0
+    for i, owner in enumerate(owners):
+        others = [j for j, o in enumerate(owners) if o == owner and j != i]
+        best = sorted(others, key=lambda j: (-round(unit[i] @ unit[j], 4), j))[:5]
+        got = sorted(found.get(i, []))
+        assert len(got) == len(best) and [r for r, _, _ in got] == list(range(1, len(got) + 1))
+        assert all(j in others and s == pytest.approx(unit[i] @ unit[j], abs=1e-4) for _, j, s in got)
+        hits, total = hits + len(set(best) & {j for _, j, _ in got}), total + len(best)
+    assert hits / total >= 0.9
 
 
 def test_content_key_ignores_place_and_order_only(spark):

@@ -32,6 +32,8 @@ SPAN = 120
 EDITS = 7
 FILTER_BITS = 21
 ITEM_BYTES = 8 << 20
+# Shared runs of a text and the benchmark that are held at a time.
+STEP_ENTRIES = 4 << 20
 
 
 def normal(text: str | None) -> bytes:
@@ -59,6 +61,18 @@ def allowance(length: int) -> tuple[int, int, int]:
     return span, edits, span + 1 - Q - Q * edits
 
 
+def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and how often each occurs."""
+    low, high = int(values.min()), int(values.max())
+    if high - low < 4 * len(values):
+        counts = np.bincount(values - low)
+        found = np.flatnonzero(counts)
+        return found + low, counts[found]
+    values = np.sort(values)
+    starts = np.flatnonzero(run_starts(values))
+    return values[starts], np.diff(np.append(starts, len(values)))
+
+
 @dataclass
 class BenchmarkIndex:
     """Where every run of characters stands in the benchmark items."""
@@ -91,39 +105,70 @@ class BenchmarkIndex:
         at = np.flatnonzero(self.present[_slot(runs)])
         if not len(at) or not len(self.keys):
             return []
-        lo, hi = (np.searchsorted(self.keys, runs[at], side) for side in ("left", "right"))
-        counts = hi - lo
-        total = counts.sum()
-        if not total:
-            return []
-        entry = np.arange(total) + np.repeat(lo - np.cumsum(counts) + counts, counts)
-        item, place, at = self.items[entry], self.places[entry], np.repeat(at, counts)
         best: dict[int, tuple[int, int, int]] = {}
-        width, bands = EDITS + 1, len(data) + len(self.texts) + (1 << 32)
-        for half in (0, width):
-            group = item * bands + (at - place + half) // (2 * width) + (1 << 31)
-            order = np.sort(group)
-            starts = np.flatnonzero(run_starts(order))
-            counts = np.diff(np.append(starts, len(order)))
-            for name in order[starts[counts >= self.bounds[order[starts] // bands]]]:
-                own = np.flatnonzero(group == name)
-                own, which = own[np.argsort(place[own], kind="stable")], int(name // bands)
-                found = self._verify(data, which, place[own], at[own])
-                if found and (which not in best or found[2] < best[which][2]):
-                    best[which] = found
+        known: dict[tuple[int, int, int, bytes], tuple[int, int, int] | None] = {}
+        for which, diagonal in self._full_bands(runs, at, len(data)):
+            if which in best and not best[which][2]:
+                continue
+            place, apart = self._shared(runs, which, diagonal)
+            edits = allowance(len(self.texts[which]))[1]
+            least, most = int(apart.min()) - edits, int(apart.max()) + edits
+            # Repeated text meets an item again and again; equal surroundings give equal answers.
+            low = max(0, least)
+            around = (which, least - low, most - least, data[low:max(0, len(self.texts[which]) + most)], place.tobytes())
+            if around not in known:
+                found = self._verify(data, which, place, least, most)
+                known[around] = found and (found[0] - low, found[1] - low, found[2])
+            found = known[around]
+            if found and (which not in best or found[2] < best[which][2]):
+                best[which] = found[0] + low, found[1] + low, found[2]
         return [(self.ids[i], *found) for i, found in sorted(best.items())]
 
-    def _verify(self, data: bytes, item: int, place: np.ndarray, at: np.ndarray) -> tuple[int, int, int] | None:
-        """A span of the item that aligns within the edits allowed; all that reach the bound are tried."""
+    def _full_bands(self, runs: np.ndarray, at: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
+        """Items and first diagonals of the bands that share enough runs with the text."""
+        lo, hi = (np.searchsorted(self.keys, runs[at], side) for side in ("left", "right"))
+        at, lo, counts = at[hi > lo], lo[hi > lo], (hi - lo)[hi > lo]
+        if not len(at):
+            return
+        width, longest = EDITS + 1, max(map(len, self.texts))
+        bands, ends = (length + longest) // (2 * width) + 2, np.cumsum(counts)
+        parts: tuple[list, list] = [], []
+        cuts = np.unique(np.searchsorted(ends, np.arange(STEP_ENTRIES, ends[-1], STEP_ENTRIES), side="left") + 1)
+        for first, last in zip([0, *cuts], [*cuts, len(at)]):
+            if last == first:
+                continue
+            own = counts[first:last]
+            entry = np.arange(own.sum()) + np.repeat(lo[first:last] - np.cumsum(own) + own, own)
+            item, diagonal = self.items[entry], np.repeat(at[first:last], own) - self.places[entry] + longest
+            for part, half in zip(parts, (0, width)):
+                part.append(_counted(item * bands + (diagonal + half) // (2 * width)))
+        for part, half in zip(parts, (0, width)):
+            names, counts = map(np.concatenate, zip(*part))
+            if len(part) > 1:
+                order = np.argsort(names, kind="stable")
+                starts = np.flatnonzero(run_starts(names[order]))
+                names, counts = names[order][starts], np.add.reduceat(counts[order], starts)
+            for name in names[counts >= self.bounds[names // bands]].tolist():
+                yield name // bands, name % bands * 2 * width - half - longest
+
+    def _shared(self, runs: np.ndarray, item: int, diagonal: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places of an item whose runs the text holds in a band, and on which diagonals."""
+        own = grams(self.texts[item])
+        places = np.arange(len(own))[:, None] + np.arange(diagonal, diagonal + 2 * (EDITS + 1))
+        inside = (places >= 0) & (places < len(runs))
+        equal = inside & (runs[np.where(inside, places, 0)] == own[:, None])
+        return np.flatnonzero(equal.any(axis=1)), np.flatnonzero(equal.any(axis=0)) + diagonal
+
+    def _verify(self, data: bytes, item: int, place: np.ndarray, least: int, most: int) -> tuple[int, int, int] | None:
+        """A span of the item that aligns within the edits allowed between two diagonals; all that reach the bound are tried."""
         text = self.texts[item]
         span, edits, bound = allowance(len(text))
-        shared = np.cumsum(np.append(0, np.bincount(np.unique(place), minlength=len(text))))
+        shared = np.cumsum(np.append(0, np.bincount(place, minlength=len(text))))
         starts = np.arange(len(text) - span + 1)
         shared = shared[starts + span - Q + 1] - shared[starts]
         reached = np.flatnonzero(shared >= bound)
         if not len(reached):
             return None
-        least, most = int((at - place).min()) - edits, int((at - place).max()) + edits
 
         def aligned(start: int) -> tuple[int, int, int] | None:
             low = max(0, start + least)

@@ -71,14 +71,16 @@ def marked_page(html: str) -> tuple[list[Block], list[bool]]:
     if html.lower().count("<article") != 1:
         return [], []
     blocks = leaf_blocks(html)
-    return blocks, ["article" in (tags := {t for t, _ in b.path}) and not tags & OTHER
-                    and not OTHER_NAMES & {n for _, names in b.path for n in names} for b in blocks]
+    return blocks, ["article" in b.inside.tags and not b.inside.tags & OTHER
+                    and not OTHER_NAMES & b.inside.names for b in blocks]
 
 
 def training_pages(pages: DataFrame, html_col: str = "html", count: int = TRAINING_PAGES) -> list[tuple[list[Block], list[bool]]]:
     """Labelled pages from the texts of ``count`` real ones, chosen by hash; the bound holds for any table size."""
-    chosen = (pages.where(F.length(html_col) > 0).select(F.xxhash64(html_col).alias("draw"), F.col(html_col).alias("html"))
-              .orderBy("draw").limit(count).collect())
+    drawn = pages.where(F.length(html_col) > 0).select(F.xxhash64(html_col).alias("draw"), F.col(html_col).alias("html"))
+    # The hashes alone tell which pages to read whole.
+    last = drawn.select("draw").orderBy("draw").limit(count).agg(F.max("draw")).first()[0]
+    chosen = drawn.where(F.col("draw") <= F.lit(last)).orderBy("draw").limit(count).collect()
     out, draw = [], random.Random(11)
     for i, row in enumerate(chosen):
         texts = [b.text for b in leaf_blocks(row["html"])] or ["Text."]

@@ -22,13 +22,12 @@ TRAINING_PAGES = 300
 
 def block_features(block: Block, before: Block | None) -> list[str]:
     words = block.text.count(" ") + 1
-    tags = [tag for tag, _ in block.path]
-    found = {f"in {tag}" for tag in tags} | {f"named {n}" for _, names in block.path for n in names}
-    found |= {f"own {tags[-1] if tags else ''}", f"words {min(words.bit_length(), 7)}", "always",
+    found = {f"in {tag}" for tag in block.inside.tags} | {f"named {name}" for name in block.inside.names}
+    found |= {f"own {block.inside.tag}", f"words {min(words.bit_length(), 7)}", "always",
               f"linked {4 * block.linked // max(len(block.text), 1)}", f"end {block.text[-1] in '.!?:;' or block.text[-1]  == chr(8230)}"}
     if "\N{COPYRIGHT SIGN}" in block.text:
         found.add("copyright")
-    if before is None or before.path[:-1] != block.path[:-1]:
+    if before is None or before.inside.above is not block.inside.above:
         found.add("new parent")
     return sorted(found)
 

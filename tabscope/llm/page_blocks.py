@@ -15,17 +15,36 @@ CLOSES_P = BLOCK_TAGS - {"body", "html", "head", "option"}
 _NAME = re.compile(r"[^\W\d_]+")
 
 
+class Element:
+    """An open element with the tags and names of all above it.
+
+    Elements with the same path are one object, and sets are shared where an element
+    adds nothing new, so that even thousands of unclosed tags cost little.
+    """
+
+    def __init__(self, tag: str = "", names: tuple[str, ...] = (), above: Element | None = None) -> None:
+        self.tag, self.above, self.inner = tag, above or self, {}
+        self.tags: frozenset[str] = above.tags if above and tag in above.tags else frozenset([*above.tags, tag] if above else [])
+        self.names: frozenset[str] = above.names if above and above.names.issuperset(names) else frozenset([*(above.names if above else ()), *names])
+
+    def open(self, tag: str, names: tuple[str, ...]) -> Element:
+        if (tag, names) not in self.inner:
+            self.inner[tag, names] = Element(tag, names, self)
+        return self.inner[tag, names]
+
+
 @dataclass
 class Block:
     text: str
-    path: tuple[tuple[str, tuple[str, ...]], ...]
+    inside: Element
     linked: int
 
 
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.opened = [Element()]
+        self.places: dict[str, list[int]] = {}
         self.blocks: list[Block] = []
         self.pieces: list[str] = []
         self.linked = 0
@@ -33,22 +52,20 @@ class _Reader(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append(Block(text, tuple(self.open), self.linked))
+            self.blocks.append(Block(text, self.opened[-1], self.linked))
         self.pieces, self.linked = [], 0
 
     def close_from(self, place: int) -> None:
-        if any(tag in BLOCK_TAGS for tag, _ in self.open[place:]):
+        if any(element.tag in BLOCK_TAGS for element in self.opened[place:]):
             self.flush()
-        del self.open[place:]
+        for element in self.opened[place:]:
+            self.places[element.tag].pop()
+        del self.opened[place:]
 
     def last(self, tag: str, within: frozenset[str] = frozenset()) -> int:
         """Place of the innermost open ``tag``, not looking past a tag of ``within``; -1 if none."""
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                return i
-            if self.open[i][0] in within:
-                break
-        return -1
+        at = (self.places.get(tag) or [-1])[-1]
+        return at if all(at > (self.places.get(other) or [-1])[-1] for other in within) else -1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -64,7 +81,8 @@ class _Reader(HTMLParser):
             return
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop", "aria-label"))
         hidden = ("hidden",) if any(k == "hidden" or k == "style" and v and "display:none" in v.replace(" ", "") for k, v in attrs) else ()
-        self.open.append((tag, (*map(str.lower, _NAME.findall(names)), *hidden)))
+        self.places.setdefault(tag, []).append(len(self.opened))
+        self.opened.append(self.opened[-1].open(tag, (*map(str.lower, _NAME.findall(names)), *hidden)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -78,7 +96,7 @@ class _Reader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def handle_data(self, data: str) -> None:
-        tags = [tag for tag, _ in self.open]
+        tags = self.opened[-1].tags
         if UNSEEN_TAGS.isdisjoint(tags):
             self.pieces.append(data)
             if "a" in tags:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from tabscope.llm.decontamination import EDITS, SPAN, BenchmarkIndex, align, benchmark_matches, drop_contaminated
 
@@ -95,3 +96,12 @@ def test_items_without_an_id_are_found(spark):
     benchmark = spark.createDataFrame([(None, passage), (3, passage)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, benchmark).collect()} == {(1, None), (1, 3)}
     assert [r.doc_id for r in drop_contaminated(docs, benchmark.where("item_id is null")).collect()] == [2]
+
+
+def test_long_repeated_texts_end_soon():
+    """Every part of such a text meets every part of the item; the work must not grow with the square of the length."""
+    index = BenchmarkIndex.build([(1, "one two three " * 20), (2, "In spite of it all nothing changed in the mills! " * 8)])
+    started = time.process_time()
+    assert index.search("one two three " * 30_000) == [(1, 0, 120, 0)]
+    assert index.search("In spite of it all, nothing changed at the mill. " * 8_000) == []
+    assert time.process_time() - started < 60

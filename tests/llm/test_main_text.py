@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
 
 import numpy as np
+import pytest
 
 from tabscope.llm.labelled_pages import labelled_page, training_pages
 from tabscope.llm.main_text import BlockModel, block_features, extract_main_text, train_block_model
@@ -42,3 +44,12 @@ def test_unseen_pages_and_odd_rows(spark, sf_mid):
     rows = [(1, "u", page, "x"), (2, None, None, None), (3, "", "", ""), (None, "u", "<nav>only a menu</nav>", None)]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"), model).collect()
     assert {r.page_id: r.text for r in got} == {1: "Title First part. Second.", 2: "", 3: "", None: ""}
+
+
+@pytest.mark.parametrize("piece", ["<div>x ", "<div class=a><p>x ", "<b>x", "<p><b>x</div>"])
+def test_pages_with_many_unclosed_tags_end_soon(piece):
+    started = time.process_time()
+    blocks = leaf_blocks(piece * 50_000)
+    features = [block_features(b, a) for a, b in zip([None, *blocks], blocks)]
+    assert "".join(b.text.replace(" ", "") for b in blocks) == "x" * 50_000 and len(features) == len(blocks)
+    assert time.process_time() - started < 60

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscope.functions.stats import nan_to_null
+from tabscope.functions.types import clean_numeric, col, is_numeric_type
 from tabscope.operators.quantiles import ranked_values, running_totals
 
 
@@ -205,6 +206,32 @@ def equal_width_histogram(long: DataFrame, bins_rule) -> DataFrame:
                     F.coalesce("count", F.lit(0)).cast("long").alias("count"), "n"))
 
 
+MOST_BARS = 10
+
+
+def target_chart(df: DataFrame, target: str) -> DataFrame:
+    """Chart data of a candidate target: a histogram of a number with more than
+    ``MOST_BARS`` distinct values, else a bar for every value, most frequent first."""
+    field = df.schema[target]
+    number = is_numeric_type(field.dataType)
+    value = clean_numeric(target, field.dataType) if number else col(target)
+    values = df.select(value.alias("value"), col(target).cast("string").alias("label")).where("value is not null")
+    if number and values.select("value").distinct().limit(MOST_BARS + 1).count() > MOST_BARS:
+        bins = equal_width_histogram(values.select(F.lit(target).alias("column_name"), "value"),
+                                     lambda n: F.least(F.lit(40), F.greatest(F.lit(10), F.floor(n / 20))))
+        return bins.select(F.lit("histogram").alias("chart"), (F.col("bin") + 1).alias("position"), F.lit(None).cast("string").alias("label"),
+                           "lower", "upper", "count", (F.col("count") * 100.0 / F.col("n")).alias("pct"))
+    bars = values.groupBy("label").agg(F.count("*").alias("count"))
+    total = bars.agg(F.sum("count").alias("n"))
+    # A text may have any number of values, so positions are counted across tasks.
+    placed = running_totals(bars.select("label", "count", F.lit(1).alias("one"), F.lit(target).alias("target"),
+                                        F.struct(-F.col("count"), F.col("label")).alias("place")), ["target"], "place", ["one"])
+    edge = F.lit(None).cast("double")
+    return placed.crossJoin(F.broadcast(total)).select(
+        F.lit("bars").alias("chart"), F.col("one_upto").cast("int").alias("position"), "label", edge.alias("lower"),
+        edge.alias("upper"), "count", (F.col("count") * 100.0 / F.col("n")).alias("pct"))
+
+
 def top_k_values(vc: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(vc, ["column_name"], [F.desc("cnt"), F.asc("value")], k).select(
         "column_name", "rank", "value", F.col("cnt").cast("long").alias("count"))

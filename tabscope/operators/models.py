@@ -172,6 +172,24 @@ def model_dir(spark: SparkSession, key: str, problem: str, name: str) -> str:
     return workspace(spark, "models", key, problem, name)
 
 
+def test_rows_dir(spark: SparkSession, key: str, problem: str) -> str:
+    return workspace(spark, "models", key, problem, "test_rows")
+
+
+def importances(fitted, slot_names: list[str], k: int = 20) -> list[tuple[int, str, float]]:
+    """Rank, name and importance of the ``k`` slots that weigh most in a fitted model.
+
+    Trees have importances of their own; of linear models the absolute coefficients
+    count, which compare because their inputs are standardised.  Ties go by name.
+    """
+    if hasattr(fitted, "featureImportances"):
+        weights = fitted.featureImportances.toArray()
+    else:
+        weights = abs(fitted.coefficients.toArray())
+    best = sorted(zip(slot_names, weights.tolist()), key=lambda pair: (-pair[1], pair[0]))[:k]
+    return [(rank, name, float(weight)) for rank, (name, weight) in enumerate(best, 1)]
+
+
 def train_many(spark: SparkSession, ts: TrainedSet, names: list[str], key: str, problem: str,
                record_table: str, target: str, max_workers: int = 4) -> list[dict]:
     """Fit, evaluate, save and record each model; failures give error rows."""
@@ -184,6 +202,7 @@ def train_many(spark: SparkSession, ts: TrainedSet, names: list[str], key: str,
     rows = ts.test.select(*[F.col(f"`{c}`") for c in ts.columns])
     sample = exact_sample(rows, TEST_ROWS_KEPT).withColumn("__target__", F.col(f"`{target}`").cast("string"))
     kept_rows = "[" + ",".join(sample.toJSON().collect()) + "]"
+    rows.write.mode("overwrite").parquet(test_rows_dir(spark, key, problem))
 
     def one(name: str) -> dict:
         started = time.time()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,6 +178,18 @@ def category_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.top_k_values(vc, 15)
 
 
+TARGETS = {PAYMENTS: ["fraud", "channel", "installments"], LISTINGS: ["rooms", "energy_label"]}
+
+
+@job
+def target_charts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bars or histograms of the columns that users may want to predict."""
+    charts = [ev.target_chart(read_table(spark, base_dir, table), target)
+              .select(F.lit(table).alias("table_name"), F.lit(target).alias("target_column"), "*")
+              for table, targets in TARGETS.items() for target in targets]
+    return functools.reduce(DataFrame.unionByName, charts)
+
+
 # --- row-level jobs ---------------------------------------------------------------------------
 
 @job

@@ -98,3 +98,15 @@ def test_feature_whitelist_and_scaled_flag(spark):
     df = spark.createDataFrame(rows, "a double, b double, s string, y int")
     ts = mdl.prepare(df, "y", [], "binary_classification", stratify=True, features=["a", "s"])
     assert ts.spec.numeric == ["a"] and ts.spec.categorical == ["s"]
+
+
+def test_target_charts_choose_bars_or_bins(spark):
+    rows = [(i % 3, float(i), None if i % 5 == 0 else "bB"[i % 2], None) for i in range(400)]
+    df = spark.createDataFrame(rows, "few int, many double, text string, none double")
+    few = {r.position: r for r in ev.target_chart(df, "few").collect()}
+    assert [(few[i].chart, few[i].label, few[i]["count"]) for i in (1, 2, 3)] == [("bars", "0", 134), ("bars", "1", 133), ("bars", "2", 133)]
+    text = sorted(ev.target_chart(df, "text").collect(), key=lambda r: r.position)
+    assert [(r.label, r["count"], r.pct) for r in text] == [("B", 160, 50.0), ("b", 160, 50.0)]
+    bins = sorted(ev.target_chart(df, "many").collect(), key=lambda r: r.position)
+    assert len(bins) == 20 and {r.chart for r in bins} == {"histogram"} and sum(r["count"] for r in bins) == 400
+    assert (bins[0].lower, bins[-1].upper) == (0.0, 399.0) and ev.target_chart(df, "none").count() == 0

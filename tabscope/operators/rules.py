@@ -137,7 +137,7 @@ def _advice(priority: str, category: str, column: str | None, message: str, acti
 
 
 def _target_advice(target: dict) -> Iterator[dict]:
-    name = target["column"]
+    name = target["target_column"]
     if target["imbalance_severity"] in UNBALANCED:
         yield _advice("high", "imbalance", name,
                       f"The largest class of {name} is {target['imbalance_ratio']} times the smallest.",

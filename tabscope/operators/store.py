@@ -276,7 +276,9 @@ def content_key(df: DataFrame) -> str:
 
 
 # What a re-profile of cleaned data leaves as it is in the stored profile.
-KEPT_IN_MERGE = ("quality_score", "target_analysis", "warnings", "recommendations")
+KEPT_IN_MERGE = ("quality_score", "warnings", "recommendations")
+# What users confirm about a target; the rest of its analysis is taken from the cleaned table.
+CONFIRMED = ("target_column", "task_type", "time_column")
 
 
 def _document(text: str | None) -> dict:
@@ -292,8 +294,10 @@ def merge_results(result: str | None, cleaned: str | None) -> str:
 
     Text that is no JSON object counts as an empty document.
     """
-    fresh = {k: v for k, v in _document(cleaned).items() if k not in KEPT_IN_MERGE}
-    return json.dumps({**_document(result), **fresh})
+    old, fresh = _document(result), {k: v for k, v in _document(cleaned).items() if k not in KEPT_IN_MERGE}
+    known, found = (t if isinstance(t := d.get("target_analysis"), dict) else {} for d in (old, fresh))
+    target = {k: v for k, v in found.items() if k not in CONFIRMED} | {k: v for k, v in known.items() if k in CONFIRMED}
+    return json.dumps({**old, **fresh, **({"target_analysis": target} if fresh and target else {})})
 
 
 @F.pandas_udf(T.StringType())

@@ -23,7 +23,7 @@ def profile(*columns, rows=1000, missing=0.0, repeats=0, target=None, analysis=N
 
 
 def analysis(**changes):
-    return {"column": "y", "task_type": "binary_classification", "imbalance_severity": "severe",
+    return {"target_column": "y", "task_type": "binary_classification", "imbalance_severity": "severe",
             "imbalance_ratio": 12.0, "recommended_strategy": "class_weight", "leakage_candidates": ["twin"],
             "log_transform_recommended": False, "target_skewness": None, **changes}
 
@@ -115,4 +115,4 @@ def test_features_of_the_target():
 def test_classes_are_reported_without_collecting_all(spark):
     df = spark.createDataFrame([(str(i),) for i in range(300)] + [("0",)] * 3, "y string")
     found = TableProfile(df, target="y", depth="quick").target_analysis
-    assert found["imbalance_ratio"] == 4.0 and found["classes"][0] == ("0", 4) and len(found["classes"]) == 50
+    assert found["imbalance_ratio"] == 4.0 and found["top_classes"][0] == ("0", 4) and len(found["top_classes"]) == 50

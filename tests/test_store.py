@@ -115,3 +115,11 @@ def test_merged_documents_keep_score_and_advice():
         "num_rows": 4, "quality_score": 1, "extra": [1]}
     assert json.loads(store.merge_results(None, None)) == {}
     assert json.loads(store.merge_results("no json", '{"num_rows": 4}')) == {"num_rows": 4}
+
+
+def test_only_confirmed_target_fields_survive_a_merge():
+    old = {"num_rows": 5, "target_analysis": {"target_column": "y", "task_type": "regression", "imbalance_ratio": 9.0}}
+    new = {"num_rows": 4, "target_analysis": {"target_column": "z", "task_type": None, "imbalance_ratio": 1.5, "time_column": "t"}}
+    assert json.loads(store.merge_results(json.dumps(old), json.dumps(new)))["target_analysis"] == {
+        "target_column": "y", "task_type": "regression", "imbalance_ratio": 1.5}
+    assert json.loads(store.merge_results(json.dumps(old), None)) == old

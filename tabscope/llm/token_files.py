@@ -12,6 +12,7 @@ hashes.  Other columns are not written, whatever their names.
 
 from __future__ import annotations
 
+import itertools
 import os
 from array import array
 from collections.abc import Iterator
@@ -31,16 +32,26 @@ PAGE_BYTES = 256 << 10
 # Text encoded at a time.
 STEP_BYTES = 4 << 20
 # Distinct parts of texts that an encoder remembers, about 150 bytes each.
-KNOWN_PARTS = 3 << 18
+KNOWN_PARTS = 5 << 17
 
 _BYTES = np.arange(256)
 _BLANK, _MARK = np.isin(_BYTES, [32, 10]), np.isin(_BYTES, list(b".,;:!?"))
 _PLAIN = np.isin(_BYTES, list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
 _SOLID = ((_BYTES > 32) & (_BYTES < 127)) | (_BYTES > 127)
+# Byte-level vocabularies write printable bytes as themselves and the others as letters from 256 on.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - _PRINTED))}
 # First bytes of characters that include white space beyond ASCII.
 _LEADS = np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
 
+def _byte_letters(word: str) -> str:
+    """A word as byte-level vocabularies write it."""
+    if word.isascii():
+        return word.replace(" ", chr(BYTE_LETTERS[32]))
+    return word.encode().decode("latin-1").translate(BYTE_LETTERS)
+
+
 def _cuts(data: np.ndarray) -> np.ndarray:
     """Places before a single blank or line feed between other characters, and before marks that follow a plain letter.
 
@@ -75,13 +86,18 @@ class TextEncoder:
     def _numbers(self, parts: list[str]) -> np.ndarray:
         if len(self.known) > self.max_parts:
             self._forget()
-        new = [x for x in parts if x not in self.known]
-        for i in range(0, len(new), 4096):
-            for part, coded in zip(new[i:i + 4096], self.tokenizer.encode_batch_fast(new[i:i + 4096], add_special_tokens=False)):
-                self.known[part] = len(self.known)
-                self.ids.extend(coded.ids)
-                self.ends.append(len(self.ids))
-        return np.fromiter(map(self.known.__getitem__, parts), dtype=np.int64, count=len(parts))
+        known, words, other = self.known, [], []
+        for part in parts:
+            if part not in known:
+                (words if part.removeprefix(" ").isalpha() else other).append(part)
+        # A word is one piece for the merges, whatever the splitting rule; that takes half the time.
+        merge = self.tokenizer.model.tokenize
+        coded = [[token.id for token in merge(_byte_letters(word))] for word in words]
+        coded += [found.ids for found in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
+        known.update(zip(words + other, range(len(known), len(known) + len(coded))))
+        self.ids.extend(itertools.chain.from_iterable(coded))
+        self.ends.extend(itertools.islice(itertools.accumulate(map(len, coded), initial=self.ends[-1]), 1, None))
+        return np.fromiter(map(known.__getitem__, parts), dtype=np.int64, count=len(parts))
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """Token ids of each text."""

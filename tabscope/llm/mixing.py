@@ -3,9 +3,11 @@
 Sources are weighted, share a total number of words, and are repeated at most
 ``MOST`` times.  A document of a source with repetition rate r is taken
 floor(r) times, and once more when a uniform number drawn from its hash lies
-below the fraction of r.  All of it runs as DataFrame expressions: one
-aggregate to source sizes, windows over the source table, one pass to place the
-copies.
+below a bound.  That bound is the fraction of r, moved to where the words drawn
+come nearest to the target: with the plain fraction, chance alone would take a
+source of fifty documents a third off its target.  All of it runs as DataFrame
+expressions: one aggregate to source sizes, windows over the source table, one
+pass to place the copies.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from tabscope.operators.joins import lookup_join
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST = 2.0
+# Hash ranges that the bound of a source can lie between; two documents of a small source rarely share one.
+DRAW_BITS = 10
 
 
 def word_count(text: Column) -> Column:
@@ -51,6 +55,21 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
             .select("source", "source_size", "target"))
 
 
+def nearest_bound(parts: Column, wanted: Column) -> Column:
+    """Number of hash ranges, counted from the lowest, whose words together come nearest to ``wanted``.
+
+    ``parts`` lists ``(range, words)`` of the ranges that hold documents, in order.
+    """
+    start = F.struct(F.lit(0).cast("long").alias("words"), wanted.alias("gap"), F.lit(0).alias("bound"))
+
+    def add(state: Column, part: Column) -> Column:
+        words = state["words"] + part["words"]
+        gap = F.abs(words - wanted)
+        return F.struct(words.alias("words"), F.least(state["gap"], gap).alias("gap"),
+                        F.when(gap < state["gap"], part["range"] + 1).otherwise(state["bound"]).alias("bound"))
+    return F.aggregate(parts, start, add)["bound"]
+
+
 def plan_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 seed: int = 17, **division) -> DataFrame:
     """How often the mix takes each document.
@@ -63,13 +82,21 @@ def plan_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                        F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
                        F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("draw"))
-    named = [F.col("source").isNull().alias("unnamed"), F.coalesce("source", F.lit("")).alias("source")]
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, **division).select(*named, "source_size", "target")
+    rows = (rows.withColumn("range", F.shiftrightunsigned("draw", 64 - DRAW_BITS).cast("int"))
+            .withColumn("unnamed", F.col("source").isNull()).withColumn("source", F.coalesce("source", F.lit(""))))
+    key = ["unnamed", "source"]
+    sources = (rows.groupBy(*key, "range").agg(F.sum("size").alias("words"))
+               .groupBy(*key).agg(F.sum("words").alias("source_size"),
+                                  F.sort_array(F.collect_list(F.struct("range", "words"))).alias("parts")))
+    sizes = sources.select(F.when(~F.col("unnamed"), F.col("source")).alias("source"), "source_size")
+    targets = source_targets(sizes, **division).select(
+        F.col("source").isNull().alias("unnamed"), F.coalesce("source", F.lit("")).alias("source"), "target")
     rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
-    uniform = F.shiftrightunsigned("draw", 11) * F.lit(2.0 ** -53)
-    return (lookup_join(rows.select("doc", "size", "draw", *named), targets, ["unnamed", "source"], salt_from="draw")
-            .withColumn("copies", (F.floor(rate) + (uniform < rate - F.floor(rate)).cast("int")).cast("int"))
+    bounds = (sources.join(targets, key).withColumn("whole", F.floor(rate).cast("int"))
+              .withColumn("bound", nearest_bound(F.col("parts"), F.col("target") - F.col("whole") * F.col("source_size")))
+              .select(*key, "source_size", "target", "whole", "bound"))
+    return (lookup_join(rows, bounds, key, salt_from="draw")
+            .withColumn("copies", F.col("whole") + (F.col("range") < F.col("bound")).cast("int"))
             .select("doc", "size", "source_size", "target", "copies"))
 
 

@@ -55,5 +55,16 @@ def test_mix_comes_near_its_targets_and_keeps_rows_whole(spark):
     assert again == {(r.doc.doc_id, r.copies) for r in plan}
 
 
+def test_small_sources_come_near_their_targets(spark):
+    """Made-up documents: six sources of fifty documents each, whose lengths differ fifty-fold."""
+    rnd = random.Random(3)
+    rows = [(i, "w " * rnd.choice([10, 40, 100, 500]), f"s{i % 6}") for i in range(300)]
+    plan = plan_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for name in {r[2] for r in rows}:
+        own = [r for r in plan if r.doc.source == name]
+        # The bound lies between two hash ranges; one that held two of the longest documents would leave half of them open.
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 0.5 * 500 * 2
+
+
 def test_empty_table(spark):
     assert mix_documents(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0

@@ -33,14 +33,25 @@ def format_from_path(path: str) -> str | None:
 
 
 def _guess_separator(spark: SparkSession, path: str) -> str:
-    """Separator of a text file, guessed from its first lines (read with a limit)."""
-    import csv
-
-    lines = [r.value for r in spark.read.text(path).limit(20).collect()]
-    try:
-        return csv.Sniffer().sniff("\n".join(lines), delimiters=";|,\t").delimiter
-    except csv.Error:
+    """The separator that most lines of the text hold as often as the first line does; more fields win a tie."""
+    lines = spark.read.text(path).where("value != ''")
+    header = lines.first()
+    held = {sep: header["value"].count(sep) for sep in up.SEPARATORS} if header else {}
+    held = {sep: times for sep, times in held.items() if times}
+    if not held:
         return ","
+    fits = lines.agg(*[F.count_if(F.regexp_count("value", F.lit(f"[{sep}]")) == times) for sep, times in held.items()]).first()
+    return max(zip(fits, held.values(), held))[2]
+
+
+def with_number_types(df: DataFrame) -> DataFrame:
+    """Text columns as ``bigint`` or ``double`` where every cell with a value reads as one; missing cells become null."""
+    columns = [F.col(quote(c)) for c in df.columns]
+    present = [F.when(~up.is_missing(c), c) for c in columns]
+    reads = df.agg(*[F.bool_and(F.when(c.isNotNull(), c.try_cast(kind).isNotNull())) for c in present
+                     for kind in ("bigint", "double")]).first()
+    kinds = ["bigint" if whole else "double" if number else "string" for whole, number in zip(reads[::2], reads[1::2])]
+    return df.select(*[c.try_cast(kind).alias(name) for c, kind, name in zip(present, kinds, df.columns)])
 
 
 def read_any(spark: SparkSession, path: str, fmt: str | None = None, row_tag: str = "row") -> DataFrame:
@@ -62,7 +73,7 @@ def read_any(spark: SparkSession, path: str, fmt: str | None = None, row_tag: st
         parts = F.split(F.trim("value"), r"\s+")
         # Every file of a folder starts with the header line; drop those lines.
         body = lines.where(parts != F.array(*[F.lit(h) for h in header]))
-        return body.select(*[parts.getItem(i).alias(h) for i, h in enumerate(header)])
+        return with_number_types(body.select(*[F.get(parts, F.lit(i)).alias(h) for i, h in enumerate(header)]))
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "orc":
@@ -86,14 +97,18 @@ def _read_in_tasks(spark: SparkSession, path: str, fmt: str) -> DataFrame:
         F.xxhash64("path").alias("file_id"), F.lit(fmt).alias("format"), F.lit(None).cast("string").alias("reason"),
         F.col("content"))
     parsed = files.mapInArrow(up._parse_partition, up.PARSED_SCHEMA)
-    failed = parsed.where((F.col("kind") == "file") & ~F.col("loaded")).limit(1).collect()
-    if failed:
+    heads = parsed.where(F.col("row_idx").isNull())
+    if heads.where(~F.col("loaded")).limit(1).collect():
         raise ValueError(f"could not parse {path} as {fmt}")
-    names = [r["column_name"] for r in parsed.where(F.col("kind") == "column")
-             .select("column_name", "position").distinct().orderBy("position").collect()]
-    cells = parsed.where(F.col("kind") == "cell")
-    return (cells.groupBy("file_id", "row_idx").pivot("column_name", names).agg(F.first("value"))
-            .drop("file_id", "row_idx"))
+    # Files of one folder share their columns; where their types differ, text holds them all.
+    columns = (heads.select(F.posexplode("columns").alias("position", "column"))
+               .groupBy("position", "column.name").agg(F.collect_set("column.type").alias("types")).orderBy("position").collect())
+    if len({c["position"] for c in columns}) < len(columns):
+        raise ValueError(f"the files at {path} have different columns")
+    cells = [(F.col("cells")[c["position"]], c) for c in columns]
+    return parsed.where(F.col("row_idx").isNotNull()).select(
+        *[F.when(~up.is_missing(cell), cell).try_cast(c["types"][0] if len(c["types"]) == 1 else "string").alias(c["name"])
+          for cell, c in cells])
 
 
 def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:

@@ -48,3 +48,13 @@ def test_flatten_structs(spark):
     out = flatten_structs(df)
     assert out.columns == ["a", "b.c", "b.d.e", "f"]
     assert out.first()["f"] == "[4]"
+
+
+def test_text_files_get_separator_and_types(spark, tmp_path):
+    # Made-up files: a separator that only the whole text shows, and white-space columns with a short row.
+    (tmp_path / "a.txt").write_text("a;b,c\n" + "1;2\n" * 60 + "1,5;2\n" * 10)
+    (tmp_path / "b.dat").write_text("n price name\n1   2.5 x\n20 nan 7\n3 4\n")
+    assert read_any(spark, str(tmp_path / "a.txt")).columns == ["a", "b,c"]
+    table = read_any(spark, str(tmp_path / "b.dat"))
+    assert table.dtypes == [("n", "bigint"), ("price", "double"), ("name", "string")]
+    assert sorted(map(tuple, table.collect())) == [(1, 2.5, "x"), (3, 4.0, None), (20, None, "7")]

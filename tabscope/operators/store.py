@@ -309,17 +309,28 @@ WRITE_SCHEMA = ("user_id long, file_name string, file_hash string, file_format s
                 "result string, preprocessing_ops string, preprocessed_result string")
 
 
-def _write_profile(spark: SparkSession, row: dict) -> None:
-    """Append one write to the store log and bring the current store table up to date."""
-    log_path = store_path(spark, "profile_writes")
+def append_profiles(writes: DataFrame) -> None:
+    """Add profile writes (``WRITE_SCHEMA``) to the store.
+
+    The store only grows by whole commits, so a reader or a crash never meets
+    half a write; ``stored_profiles`` picks the newest write of each profile.
+    """
     now = F.current_timestamp()
-    (spark.createDataFrame([row], WRITE_SCHEMA)
-     .select(F.xxhash64("user_id", "file_hash").alias("profile_id"), "*", now.alias("created_at"), now.alias("saved_at"))
-     .write.mode("append").parquet(log_path))
-    writes = spark.read.parquet(log_path)
-    first = writes.groupBy("user_id", "file_hash").agg(F.min("created_at").alias("created_at"))
-    (current_profiles(writes).drop("created_at").join(first, ["user_id", "file_hash"])
-     .write.mode("overwrite").parquet(store_path(spark, "profiles_current")))
+    (writes.select(F.xxhash64("user_id", "file_hash").alias("profile_id"), "*", now.alias("created_at"), now.alias("saved_at"))
+     .write.mode("append").parquet(store_path(writes.sparkSession, "profile_writes")))
+
+
+def stored_profiles(spark: SparkSession) -> DataFrame:
+    """Current profile per user and content, with the time of its first write as ``created_at``."""
+    writes = spark.read.parquet(store_path(spark, "profile_writes"))
+    others = [c for c in writes.columns if c not in ("user_id", "file_hash", "created_at", "saved_at")]
+    return (writes.groupBy("user_id", "file_hash")
+            .agg(F.min("created_at").alias("created_at"), F.max(F.struct("saved_at", *others)).alias("newest"))
+            .select("user_id", "file_hash", "created_at", "newest.*"))
+
+
+def _write_profile(spark: SparkSession, row: dict) -> None:
+    append_profiles(spark.createDataFrame([row], WRITE_SCHEMA))
 
 
 def save_profile(spark: SparkSession, df: DataFrame, table: str, summary: dict, user_id: int = 0) -> None:

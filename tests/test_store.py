@@ -102,7 +102,7 @@ def test_preprocessing_changes_the_stored_profile(spark):
     store.save_profile(spark, raw, "raw", {"num_rows": 2, "num_columns": 2, "quality_score": {"overall": 80}}, user)
     store.record_preprocessing(spark, raw.orderBy("note"), "raw", [{"op": "drop_missing_rows"}],
                                {"num_rows": 1, "num_columns": 2, "quality_score": {"overall": 99}}, ["one row left"], user)
-    stored, = spark.read.parquet(store.store_path(spark, "profiles_current")).where(f"user_id = {user}").collect()
+    stored, = store.stored_profiles(spark).where(f"user_id = {user}").collect()
     result = json.loads(stored["result"])
     assert result == {"num_rows": 1, "num_columns": 2, "quality_score": {"overall": 80}}
     assert stored["num_rows"] == 1 and stored["created_at"] < stored["saved_at"]

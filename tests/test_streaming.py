@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import functions as F
 
 from tabscope.operators import store
@@ -32,6 +34,26 @@ def test_day_windows_match_batch_counts(spark, sf_small):
     assert again == len(batch)
 
 
+def test_days_are_written_once_and_only_when_closed(spark, sf_small):
+    jobs.stream_profile_windows(spark, sf_small)
+    written = spark.read.parquet(jobs._stream_root(spark, sf_small, "payment_days") + "/windows")
+    newest = read_table(spark, sf_small, "card_payments").agg(F.max("txn_time")).first()[0]
+    days = [r["window_end"] for r in written.collect()]
+    assert days and len(days) == len(set(days)) and max(days) <= newest - timedelta(days=21)
+
+
+def test_uploads_are_stored_by_user_and_content(spark, sf_small):
+    outcome = jobs.stream_upload_profiles(spark, sf_small).where("profiled")
+    owners = read_table(spark, sf_small, "upload_files").select("file_id", "user_id")
+    expected = {tuple(r) for r in outcome.join(owners, "file_id").select("user_id", "file_hash").collect()}
+    rows = store.stored_profiles(spark).select(
+        "user_id", "file_hash", "num_columns",
+        F.json_array_length(F.get_json_object("result", "$.columns")).alias("described")).collect()
+    assert expected <= {(r["user_id"], r["file_hash"]) for r in rows}
+    assert len(rows) == len({(r["user_id"], r["file_hash"]) for r in rows})
+    assert all(r["described"] == r["num_columns"] for r in rows if (r["user_id"], r["file_hash"]) in expected)
+
+
 def test_latest_per_key_is_order_free(spark):
     df = spark.createDataFrame([(1, 5, "a"), (1, 7, "b"), (1, 7, "b"), (2, 1, "c")], "k int, ts int, v string")
     out = {r["k"]: r["v"] for r in store.latest_per_key(df.repartition(3), ["k"], ["ts"]).collect()}

@@ -82,12 +82,20 @@ def regularized_incomplete_beta(a: float, b: float, x: float) -> float:
     return 1.0 - math.exp(log_front) * _betacf(b, a, 1.0 - x) / b
 
 
+NEARLY_NORMAL = 1_000_000
+
+
 def t_two_sided_p(t: float, df: float) -> float:
     """Two-sided tail probability of Student's t with ``df`` degrees of freedom."""
     if t is None or df is None or df <= 0 or math.isnan(t):
         return float("nan")
     if math.isinf(t):
         return 0.0
+    if df > NEARLY_NORMAL:
+        # The incomplete beta loses digits here; the normal tail with its first correction in 1/df does not.
+        t = abs(t)
+        density = math.exp(-t * t / 2) / math.sqrt(2 * math.pi)
+        return math.erfc(t / math.sqrt(2)) + density * t * (t * t + 1) / (2 * df)
     x = df / (df + t * t)
     return regularized_incomplete_beta(df / 2.0, 0.5, x)
 

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tabscope.functions import stats
 from tabscope.functions.stats import correlation_p_value
 from tabscope.operators import correlation as corr
 
@@ -57,3 +58,14 @@ def test_p_value_known_values():
 def test_constant_pair_is_not_reported(spark):
     df = spark.createDataFrame([(1.0, float(i)) for i in range(10)], "c double, v double")
     assert corr.labelled_pearson(df).count() == 0
+
+
+def test_p_values_keep_their_digits_for_very_many_rows(monkeypatch):
+    for t in (0.3, 1.0, 1.96, 4.0):
+        near = stats.t_two_sided_p(t, 2_000_000)
+        monkeypatch.setattr(stats, "NEARLY_NORMAL", 10 ** 9)
+        assert abs(near - stats.t_two_sided_p(t, 2_000_000)) < 1e-8
+        monkeypatch.undo()
+    # 0.0455003 is the normal probability beyond two standard deviations.
+    for n in (10 ** 10, 10 ** 12, 10 ** 14):
+        assert abs(stats.correlation_p_value(2 / n ** 0.5, n) - 0.0455003) < 1e-7

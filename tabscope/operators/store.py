@@ -341,19 +341,23 @@ def save_profile(spark: SparkSession, df: DataFrame, table: str, summary: dict,
                            "preprocessed_result": None})
 
 
+def stored_result(spark: SparkSession, file_hash: str, user_id: int = 0) -> str | None:
+    """The stored profile document of one user's table, named by its ``content_key``; None without one."""
+    if not path_exists(spark, store_path(spark, "profile_writes")):
+        return None
+    found = stored_profiles(spark).where((F.col("user_id") == user_id) & (F.col("file_hash") == file_hash)).select("result").first()
+    return found and found["result"]
+
+
 def record_preprocessing(spark: SparkSession, raw: DataFrame, table: str, ops: list[dict], summary: dict,
                          lines: list[str], user_id: int = 0) -> None:
     """Merge the statistics of a cleaned table into the stored profile of the raw
     one, which is made when there is none, and keep the log lines of the run."""
     key, cleaned = content_key(raw), json.dumps(summary, default=str)
-    log_path = store_path(spark, "profile_writes")
-    old = None
-    if path_exists(spark, log_path):
-        old = (current_profiles(spark.read.parquet(log_path).where((F.col("user_id") == user_id) & (F.col("file_hash") == key)))
-               .select("result").first())
+    old = stored_result(spark, key, user_id)
     _write_profile(spark, {"user_id": user_id, "file_name": table, "file_hash": key, "file_format": "parquet",
                            "num_rows": summary.get("num_rows"), "num_columns": summary.get("num_columns"),
-                           "result": merge_results(old and old["result"], cleaned),
+                           "result": merge_results(old, cleaned),
                            "preprocessing_ops": json.dumps(ops), "preprocessed_result": cleaned})
     (spark.createDataFrame([(user_id, key, lines)], "user_id long, file_hash string, log_lines array<string>")
      .withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(store_path(spark, "preprocessing_runs")))

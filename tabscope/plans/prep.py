@@ -147,8 +147,8 @@ def clean_and_store(spark: SparkSession, df: DataFrame, ops: list[dict], target:
 def reprofile_summary(df: DataFrame, target: str) -> dict:
     """Re-profile statistics of a cleaned table (shape, missing, duplicates, columns)."""
     p = TableProfile(df, target=target, depth="standard")
-    return {"num_rows": p.num_rows, "num_columns": p.num_columns,
-            "missing_cells_pct": p.shape["missing_cells_pct"],
+    return {"num_rows": p.num_rows, "num_columns": p.num_columns, "missing_cells": p.shape["missing_cells"],
+            "duplicate_rows": p.duplicates["duplicate_rows"], "missing_cells_pct": p.shape["missing_cells_pct"],
             "duplicate_rows_pct": p.duplicates["duplicate_pct"],
             "columns": p.columns, "correlations": p.top_correlations,
             "target_analysis": p.target_analysis}
@@ -189,11 +189,9 @@ def prep_before_after(spark: SparkSession, base_dir: str) -> DataFrame:
     return before_after(raw, cleaned)
 
 
-@job
-def auto_prepare_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the advised operations for home_listings in catalogue order, write the
-    cleaned table and re-profile it; returns one row per applied step plus the
-    re-profiled shape."""
+def prepare_listings(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[dict], list[str]]:
+    """Run the advised operations for home_listings in catalogue order and write the
+    cleaned table; returns it with the operations and their log lines."""
     df = _listings(spark, base_dir)
     p = TableProfile(df, target="price", depth="quick")
     task = (p.target_analysis or {}).get("task_type")
@@ -216,6 +214,14 @@ def auto_prepare_listings(spark: SparkSession, base_dir: str) -> DataFrame:
         ops.append(spec)
     out_path = workspace(spark, "cleaned", dataset_key(base_dir), LISTINGS)
     cleaned, lines = clean_and_store(spark, df, ops, "price", out_path)
+    return cleaned, ops, lines
+
+
+@job
+def auto_prepare_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prepare home_listings as advised and re-profile the cleaned table; returns
+    one row per applied step plus the re-profiled shape."""
+    cleaned, _, lines = prepare_listings(spark, base_dir)
     summary = reprofile_summary(cleaned, "price")
     rows = [(i, line, None, None, None) for i, line in enumerate(lines, 1)]
     rows.append((len(lines) + 1, "reprofile", summary["num_rows"], summary["num_columns"],

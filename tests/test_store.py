@@ -107,6 +107,8 @@ def test_preprocessing_changes_the_stored_profile(spark):
     assert result == {"num_rows": 1, "num_columns": 2, "quality_score": {"overall": 80}}
     assert stored["num_rows"] == 1 and stored["created_at"] < stored["saved_at"]
     assert json.loads(stored["preprocessing_ops"]) == [{"op": "drop_missing_rows"}]
+    assert store.stored_result(spark, store.content_key(raw), user) == stored["result"]
+    assert store.stored_result(spark, store.content_key(raw), user + 1) is None
 
 
 def test_merged_documents_keep_score_and_advice():

@@ -34,7 +34,8 @@ from tabscope.llm.words import distinct, mix, run_starts, shingle_set
 from tabscope.session import checkpoint
 
 SHARE = (3, 4)
-SLOT_BITS = 22
+# Slots of the table of token counts, as powers of two: it grows with the corpus up to 32 MB.
+SLOT_BITS = (18, 25)
 SLICE_BITS = 16
 FLUSH_TOKENS = 1 << 20
 PART_SHINGLES = 1 << 20
@@ -47,33 +48,43 @@ def _digest(values: np.ndarray) -> np.int64:
     return np.bitwise_xor.reduce(mix(values ^ mix(places))).astype(np.int64)
 
 
-def _slots(tokens: np.ndarray) -> np.ndarray:
-    return (tokens >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+def _slots(tokens: np.ndarray, slots: int) -> np.ndarray:
+    """Place of each token in a table of ``slots`` places, a power of two."""
+    return (tokens >> np.uint64(65 - slots.bit_length())).astype(np.int64)
 
 
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many documents of a partition hold a token of each slot, up to 65,535."""
-    counts = np.zeros(1 << SLOT_BITS, dtype=np.uint32)
-    for batch in batches:
-        for text in batch.column(0):
-            np.add.at(counts, _slots(shingle_set(text.as_py())), 1)
-    packed = np.minimum(counts, 65535).astype(np.uint16).reshape(-1, 1 << SLICE_BITS)
-    used = np.flatnonzero(packed.any(axis=1))
-    yield pa.record_batch({"slice": pa.array(used, pa.int32()),
-                           "counts": pa.array([packed[i].tobytes() for i in used], pa.binary())})
+def _count_slots(slots: int):
+    """How many documents of a partition hold a token of each slot, up to 255."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(slots, dtype=np.uint8)
+        for batch in batches:
+            for text in batch.column(0):
+                held = _slots(shingle_set(text.as_py()), slots)
+                counts[held] += counts[held] < 255
+        packed = counts.reshape(-1, 1 << SLICE_BITS)
+        for i in np.flatnonzero(packed.any(axis=1)):
+            yield pa.record_batch({"slice": pa.array([i], pa.int32()), "counts": pa.array([packed[i].tobytes()], pa.binary())})
+    return run
 
 
 def _levels(key: tuple, table: pa.Table) -> pa.Table:
-    total = np.sum([c.astype(np.int64) for c in unpack(table["counts"], np.uint16)], axis=0)
-    levels = np.log2(total + 1).astype(np.uint8)
+    total = np.zeros(1 << SLICE_BITS, dtype=np.int64)
+    for counts in unpack(table["counts"], np.uint8):
+        total += counts
+    levels = np.minimum(16 * np.log2(total + 1), 255).astype(np.uint8)
     return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "levels": pa.array([levels.tobytes()])})
 
 
-def token_levels(texts: DataFrame) -> np.ndarray:
-    """Power of two of the document count of each token slot: 4 MB, whatever the corpus."""
-    parts = (texts.mapInArrow(_count_slots, "slice int, counts binary")
+def token_levels(texts: DataFrame, blocks: int) -> np.ndarray:
+    """Document count of each token slot in steps of a sixteenth of a power of two.
+
+    In a large corpus every slot holds many rare tokens.  Frequent ones stand out only
+    while the steps are finer than the spread of those sums.
+    """
+    bits = min(max(blocks.bit_length() + 15, SLOT_BITS[0]), SLOT_BITS[1])
+    parts = (texts.mapInArrow(_count_slots(1 << bits), "slice int, counts binary")
              .groupBy("slice").applyInArrow(_levels, "slice int, levels binary").collect())
-    out = np.zeros((1 << (SLOT_BITS - SLICE_BITS), 1 << SLICE_BITS), dtype=np.uint8)
+    out = np.zeros((1 << (bits - SLICE_BITS), 1 << SLICE_BITS), dtype=np.uint8)
     for part in parts:
         out[part["slice"]] = np.frombuffer(part["levels"], dtype=np.uint8)
     return out.ravel()
@@ -81,7 +92,7 @@ def token_levels(texts: DataFrame) -> np.ndarray:
 
 def _prefix(tokens: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The tokens of which two similar sets must share one, rare ones first."""
-    order = np.argsort(levels[_slots(tokens)], kind="stable")
+    order = np.argsort(levels[_slots(tokens, len(levels))], kind="stable")
     return tokens[order[:len(tokens) - -(-SHARE[0] * len(tokens) // SHARE[1]) + 1]]
 
 
@@ -256,8 +267,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     texts = docs.select("text")
-    levels = spark.sparkContext.broadcast(token_levels(texts))
     buckets = text_blocks(docs, "text")
+    levels = spark.sparkContext.broadcast(token_levels(texts, buckets))
     described = checkpoint(docs.mapInArrow(_describe(levels), "id long, n_shingles long, member long, group long, bits binary"))
 
     found = checkpoint(texts.mapInArrow(_send_prefixes(levels, buckets), "bucket int, token binary, group binary, size binary")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabscope.llm import near_duplicates
@@ -66,6 +68,20 @@ def test_equals_all_pairs(spark, monkeypatch, part_shingles, listed):
     assert len(got) == len(rows)
 
 
+def test_shared_passages_stay_out_of_prefixes_when_slots_are_crowded(monkeypatch):
+    """Made-up texts, of which 40 share a passage, in a table with some 150 tokens per slot."""
+    monkeypatch.setattr(near_duplicates, "SLICE_BITS", 8)
+    rnd = random.Random(5)
+    new = lambda n: " ".join(f"w{rnd.randrange(10**9)}" for _ in range(n))
+    passage = new(30)
+    texts = [(passage + " " if i < 40 else "") + new(100) for i in range(400)]
+    part, = near_duplicates._count_slots(256)(iter([pa.record_batch({"text": texts})]))
+    found = near_duplicates._levels((pa.scalar(0),), pa.Table.from_batches([part]))
+    levels = np.frombuffer(found["levels"][0].as_py(), dtype=np.uint8)
+    common = near_duplicates.shingle_set(passage)
+    assert not any(np.isin(near_duplicates._prefix(near_duplicates.shingle_set(t), levels), common).any() for t in texts[:40])
+
+
 def test_empty_table_repeated_rows_and_missing_ids(spark):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).count() == 0
     text = " ".join(map(str, range(30)))

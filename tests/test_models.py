@@ -6,10 +6,12 @@ import json
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabscope.operators import models as mdl
+from tabscope.operators.features import sparse_slots
 
 
 def table(spark, classes: int):
@@ -59,3 +61,14 @@ def test_text_is_read_by_the_type_of_the_training_rows(spark):
     assert got[1] == (None, None, None, None)
     assert got[2][:2] == (9007199254740993, -100) and got[2][2] != got[2][2] and got[2][3] is None
     assert got[3] == (None, 4, None, None)
+
+
+def test_vectors_are_given_by_their_used_slots(spark):
+    rows = [(1, Vectors.sparse(100_000, {3: 2.0, 7: 0.0, 99_999: -1.0})), (2, Vectors.dense([0.0, 4.0, 0.0])), (3, Vectors.sparse(5, {}))]
+    got = {r.id: tuple(r.f) for r in spark.createDataFrame(rows, ["id", "v"]).select("id", sparse_slots("v").alias("f")).collect()}
+    assert got == {1: (100_000, [3, 99_999], [2.0, -1.0]), 2: (3, [1], [4.0]), 3: (5, [], [])}
+
+
+def test_training_rows_are_dealt_to_several_tasks():
+    assert mdl._partitions_for(840_000, 64) == 17
+    assert mdl._partitions_for(1_000, 64) == 1

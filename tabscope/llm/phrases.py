@@ -9,7 +9,7 @@ the chunk's frequency.
 A phrase is only as frequent as its parts.  Hashes of the frequent words and pairs,
 and then those of longer phrases, are marked in a bitmap of fixed size; only phrases
 that it may hold are spelt out and counted exactly.  A full bitmap costs time, never
-a phrase.
+a phrase.  The hashes travel packed, by ranges, and each range is counted by one task.
 
 A missing text counts as empty and a missing language as ``und``.  Other columns are
 left out, whatever their names.
@@ -18,12 +18,16 @@ left out, whatever their names.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabscope.llm.blocks import by_range, joined
+from tabscope.llm.cross_entropy import pack, unpack
 from tabscope.llm.words import mix, run_starts, window_hashes, word_bounds, word_hashes
 from tabscope.operators.joins import lookup_join
 from tabscope.session import checkpoint, scratch_folder
@@ -32,11 +36,16 @@ LONGEST = 4
 OVERLAP = LONGEST - 1
 # A chunk begins at one of so many words, and after so many at the latest.
 CHUNK_WORDS, MOST_WORDS = 32, 1024
+# A power of two.
 FILTER_BITS = 1 << 27
-# Bits of one row of Spark's bitmap aggregate.
-_BUCKET_BITS = 8 * 4096
+# Phrases are told apart by so many leading bits until they are spelt out.
+KEY_BITS = 44
 # Words whose phrases are counted together before they are sent.
-STEP_WORDS = 2 << 20
+STEP_WORDS = 1 << 20
+# Words for each range of hashes.
+RANGE_WORDS = 2 << 20
+# Bytes hashed at a time, at least.
+HASHED_BYTES = 1 << 17
 # Chunks sent at a time.
 PARSED_BYTES = 8 << 20
 
@@ -44,12 +53,23 @@ PARSED_BYTES = 8 << 20
 _NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + 9 * b"\n" + b" ")
 
 
+def _hashes(text: bytes) -> np.ndarray:
+    """Hashes of all words, taken from some lines at a time to keep the work arrays small."""
+    out, at = [], 0
+    while at < len(text):
+        end = text.find(b"\n", at + HASHED_BYTES)
+        end = len(text) if end < 0 else end
+        out.append(word_hashes(text[at:end]))
+        at = end
+    return joined(out, np.uint64)
+
+
 class Words:
     """The words of normalised bytes, where pieces end in line feeds and words in blanks."""
 
     def __init__(self, text: bytes):
         data = np.frombuffer(text, dtype=np.uint8)
-        self.text, self.hashes = text, word_hashes(text)
+        self.text, self.hashes = text, _hashes(text)
         self.starts, self.ends = word_bounds(data)
         self.piece = np.searchsorted(np.flatnonzero(data == 10), self.starts)
 
@@ -141,12 +161,17 @@ class PhraseFilter:
 
     @staticmethod
     def keys(lang: str, n: int, hashes: np.ndarray) -> np.ndarray:
-        """Hashes of ``n`` words told apart by language, none negative as 64-bit integers."""
-        return mix(hashes + word_hashes(f"{n}:{lang}")[:1]) >> np.uint64(1)
+        """Hashes of ``n`` words told apart by language."""
+        return mix(hashes + word_hashes(f"{n}:{lang}")[:1])
+
+    @staticmethod
+    def places(keys: np.ndarray, size: int) -> np.ndarray:
+        """Bits of the keys in a bitmap of ``size`` bits, in the order of the keys."""
+        return (keys >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
-        at = keys % np.uint64(len(self.bits) * 8)
-        return (self.bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        at = self.places(keys, len(self.bits) * 8)
+        return (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
     def phrases(self, lang: str, words: Words, weights: np.ndarray, n: int, known: int):
         """Keys, starts and weights of the phrases of ``n`` words whose parts of up to ``known`` words may be frequent."""
@@ -161,55 +186,85 @@ class PhraseFilter:
         return self.keys(lang, n, hashes[at]), at, weights[at]
 
 
-def _counter(marks, sizes: tuple[int, ...], step_words: int) -> Callable:
-    """Partial counts of the hashes of all phrases of the given sizes."""
+def _counter(marks, sizes: tuple[int, ...], step_words: int, ranges: int) -> Callable:
+    """Partial counts of the hashes of all phrases of the given sizes, packed by key range."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = PhraseFilter(np.frombuffer(marks.value, dtype=np.uint8) if marks else None)
+        marked, unused = PhraseFilter(np.frombuffer(marks.value, dtype=np.uint8) if marks else None), np.uint64(64 - KEY_BITS)
         for lang, words, weights in _blocks(batches, step_words):
-            for n in sizes:
-                keys, at, times = marked.phrases(lang, words, weights, n, sizes[0] - 1)
-                keys, _, times = _summed(keys, times)
-                for lo in range(0, len(keys), 1 << 18):
-                    yield pa.record_batch({"key": keys[lo:lo + (1 << 18)].astype(np.int64), "times": times[lo:lo + (1 << 18)]})
+            found = [marked.phrases(lang, words, weights, n, sizes[0] - 1) for n in sizes]
+            keys, _, times = _summed(np.concatenate([keys for keys, _, _ in found]) >> unused << unused,
+                                     np.concatenate([times for _, _, times in found]))
+            parts = list(by_range(keys, ranges))
+            yield pa.record_batch([pa.array([i for i, _ in parts], pa.int32()),
+                                   pa.array([p.stop - p.start for _, p in parts], pa.int64()),
+                                   pa.array([pack(np.diff(keys[p] >> unused, prepend=np.uint64(0))) for _, p in parts], pa.binary()),
+                                   pa.array([pack(times[p]) for _, p in parts], pa.binary())],
+                                  ["range", "size", "keys", "times"])
     return run
 
 
-def _speller(marks, step_words: int) -> Callable:
-    """Partial counts of all phrases that may be frequent, with their words."""
+def _marker(least: int, filter_bits: int) -> Callable:
+    """The part of the bitmap that a key range covers, with the keys that occur ``least`` times or more."""
+    def run(table: pa.Table) -> pa.Table:
+        sizes = table["size"].to_pylist()
+        keys = joined([np.cumsum(unpack(x, n), dtype=np.uint64) for x, n in zip(table["keys"].to_pylist(), sizes)], np.uint64)
+        times = joined([unpack(x, n).view(np.int64) for x, n in zip(table["times"].to_pylist(), sizes)], np.int64)
+        keys, _, times = _summed(keys, times)
+        at = PhraseFilter.places(keys[times >= least] << np.uint64(64 - KEY_BITS), filter_bits)
+        first = int(at[0]) >> 3 if len(at) else 0
+        bits = np.zeros(((int(at[-1]) >> 3) - first + 1) * 8 if len(at) else 0, dtype=np.uint8)
+        bits[at - 8 * first] = 1
+        return pa.table({"first": pa.array([first], pa.int64()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+    return run
+
+
+def _speller(marks, step_words: int, ranges: int) -> Callable:
+    """Partial counts of all phrases that may be frequent, with their words, one a line, packed by key range."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = PhraseFilter(np.frombuffer(marks.value, dtype=np.uint8))
         for lang, words, weights in _blocks(batches, step_words):
             for n in range(1, LONGEST + 1):
                 keys, at, times = marked.phrases(lang, words, weights, n, n)
-                _, some, times = _summed(keys, times)
+                keys, some, times = _summed(keys, times)
                 at = at[some]
                 texts = [b" ".join(words.text[lo:hi].split()) for lo, hi in
                          zip(words.starts[at].tolist(), words.ends[at + n - 1].tolist())]
-                yield pa.record_batch([pa.array([lang] * len(at), pa.string()), pa.array(texts, pa.binary()).cast(pa.string()),
-                                       pa.array(np.full(len(at), n, dtype=np.int32)), pa.array(times)],
-                                      ["lang", "phrase", "words", "times"])
+                parts = list(by_range(keys, ranges))
+                yield pa.record_batch([pa.array([i for i, _ in parts], pa.int32()), pa.array([lang] * len(parts), pa.string()),
+                                       pa.array([n] * len(parts), pa.int32()),
+                                       pa.array([b"\n".join(texts[p]) for _, p in parts], pa.binary()),
+                                       pa.array([pack(times[p]) for _, p in parts], pa.binary())],
+                                      ["range", "lang", "words", "phrases", "times"])
     return run
 
 
-def _marks(counts: DataFrame, least: int, old: np.ndarray) -> np.ndarray:
-    """Bitmap of the keys that occur ``least`` times or more, added to an older one."""
-    slot = F.col("key") % FILTER_BITS + 1
-    rows = (counts.groupBy("key").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
-            .groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
-    for row in rows.collect():
-        at = (row["bucket"] - 1) * _BUCKET_BITS // 8
-        old[at:at + _BUCKET_BITS // 8] |= np.frombuffer(row["bits"], dtype=np.uint8)
-    return old
+def _adder(least: int) -> Callable:
+    """The phrases of a key range that occur ``least`` times or more."""
+    def run(table: pa.Table) -> pa.Table:
+        out = []
+        for lang, words in set(zip(table["lang"].to_pylist(), table["words"].to_pylist())):
+            own = table.filter((pc.field("lang") == lang) & (pc.field("words") == words))
+            texts = [x.split(b"\n") for x in own["phrases"].to_pylist()]
+            times = joined([unpack(x, len(t)).view(np.int64) for x, t in zip(own["times"].to_pylist(), texts)], np.int64)
+            sums = pa.table({"phrase": pa.array(chain.from_iterable(texts), pa.binary()), "times": times}).group_by("phrase").aggregate([("times", "sum")])
+            sums = sums.filter(pc.field("times_sum") >= least)
+            out.append(pa.table({"lang": pa.array([lang] * len(sums), pa.string()), "phrase": sums["phrase"].cast(pa.string()),
+                                 "words": pa.array([words] * len(sums), pa.int32()), "times": sums["times_sum"]}))
+        return pa.concat_tables(out)
+    return run
 
 
 def frequent_phrases(spark: SparkSession, dictionary: DataFrame, least: int) -> DataFrame:
     """All phrases of up to ``LONGEST`` words that occur ``least`` times or more: lang, phrase, words, times."""
+    ranges = (dictionary.agg(F.sum("core")).first()[0] or 0) // RANGE_WORDS + 1
     bits, marks = np.zeros(FILTER_BITS // 8, dtype=np.uint8), None
     for sizes in ((1, 2), (3, 4)):
-        counts = dictionary.mapInArrow(_counter(marks, sizes, STEP_WORDS), "key long, times long")
-        marks = spark.sparkContext.broadcast(_marks(counts, least, bits).tobytes())
-    return (dictionary.mapInArrow(_speller(marks, STEP_WORDS), "lang string, phrase string, words int, times long")
-            .groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times")).where(F.col("times") >= least))
+        counts = dictionary.mapInArrow(_counter(marks, sizes, STEP_WORDS, ranges), "range int, size long, keys binary, times binary")
+        for row in counts.groupBy("range").applyInArrow(_marker(least, FILTER_BITS), "first long, bits binary").collect():
+            bits[row["first"]:row["first"] + len(row["bits"])] |= np.frombuffer(row["bits"], dtype=np.uint8)
+        marks = spark.sparkContext.broadcast(bits.tobytes())
+    spelt = dictionary.mapInArrow(_speller(marks, STEP_WORDS, ranges), "range int, lang string, words int, phrases binary, times binary")
+    return spelt.groupBy("range").applyInArrow(_adder(least), "lang string, phrase string, words int, times long")
 
 
 def score_phrases(phrases: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tabscope.llm import phrases
@@ -61,6 +62,14 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch, chunk_words, most_words
     assert sorted(map(tuple, got.collect())) == plain(rows, 12, 40)
 
 
+def test_counts_travel_packed_by_key_range():
+    own = [(f"word{i} word{i + 1} word{i + 2}".encode(), 3, 7) for i in range(5000)]
+    batch = pa.record_batch([pa.array(["en"] * 5000), *map(pa.array, zip(*own))], ["lang", "chunk", "core", "times"])
+    rows = [row for out in phrases._counter(None, (1, 2), 1 << 20, 8)(iter([batch])) for row in out.to_pylist()]
+    assert [row["range"] for row in rows] == list(range(8)) and sum(row["size"] for row in rows) == 5002 + 5001
+    assert sum(phrases.unpack(row["times"], row["size"]).sum() for row in rows) == 7 * 5 * 5000
+
+
 def test_chunks_share_their_edges_and_copies_meet():
     words = [f"w{i % 97}" for i in range(3000)]
     parts = list(chunks(" ".join(words)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -22,6 +22,22 @@ def test_ingest_keeps_latest_good_delivery_and_survives_restart(spark, sf_small)
     assert len({r["txn_ref"] for r in first}) == len(first)
 
 
+def deliver(spark, folder, rows: list[tuple]) -> None:
+    """Add one file of made-up payments: reference, minute of delivery, amount."""
+    start = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    spark.createDataFrame([(ref, start + timedelta(minutes=at), 1, start, value, " eur", "POS", 0) for ref, at, value in rows],
+                          "txn_ref string, ingest_ts timestamp, merchant_id long, txn_time timestamp, txn_value double, "
+                          "currency string, channel string, fraud int").coalesce(1).write.mode("append").parquet(f"{folder}/card_payments.parquet")
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    for i in range(4):
+        deliver(spark, tmp_path, [("a", i, 1.0)])
+    assert jobs.stream_profile_windows(spark, str(tmp_path)).first()["rows"] == 4
+    offsets = jobs._stream_root(spark, str(tmp_path), "payment_days") + "/_checkpoint/sources/0"
+    assert spark.read.text(offsets).where("value like '%card_payments%'").select(F.get_json_object("value", "$.batchId")).distinct().count() == 1
+
+
 def test_day_windows_match_batch_counts(spark, sf_small):
     got = {r["window_start"]: r for r in jobs.stream_profile_windows(spark, sf_small).collect()}
     raw = read_table(spark, sf_small, "card_payments")

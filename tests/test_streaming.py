@@ -30,6 +30,17 @@ def deliver(spark, folder, rows: list[tuple]) -> None:
                           "currency string, channel string, fraud int").coalesce(1).write.mode("append").parquet(f"{folder}/card_payments.parquet")
 
 
+def test_ingest_writes_the_merged_table_once_a_run(spark, tmp_path):
+    for i in range(4):
+        deliver(spark, tmp_path, [("a", i, float(i)), (f"b{i}", i, 1.0), (f"bad{i}", i, -1.0)])
+    values = lambda: {r["txn_ref"]: r["txn_value"] for r in jobs.stream_ingest_payments(spark, str(tmp_path)).collect()}
+    versions = lambda: spark.read.parquet(jobs._stream_root(spark, str(tmp_path), "payments_ingest") + "/merged").select("v").distinct().count()
+    assert values() == {"a": 3.0, "b0": 1.0, "b1": 1.0, "b2": 1.0, "b3": 1.0} and versions() == 1
+    deliver(spark, tmp_path, [("a", 2, 9.0), ("b1", 9, 7.0), ("c", 0, 5.0)])
+    assert values() == {"a": 3.0, "b0": 1.0, "b1": 7.0, "b2": 1.0, "b3": 1.0, "c": 5.0} and versions() == 2
+    assert len(values()) == 6 and versions() == 2
+
+
 def test_small_files_share_a_batch(spark, tmp_path):
     for i in range(4):
         deliver(spark, tmp_path, [("a", i, 1.0)])

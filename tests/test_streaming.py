@@ -81,6 +81,17 @@ def test_uploads_are_stored_by_user_and_content(spark, sf_small):
     assert all(r["described"] == r["num_columns"] for r in rows if (r["user_id"], r["file_hash"]) in expected)
 
 
+def test_small_upload_logs_share_a_batch(spark, tmp_path):
+    now = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    for i in range(3):  # made-up uploads
+        spark.createDataFrame([(i, 1, f"f{i}.csv", now, f"a,b\n{i},2\n".encode())],
+                              "file_id long, user_id long, file_name string, uploaded_at timestamp, content binary") \
+            .coalesce(1).write.mode("append").parquet(f"{tmp_path}/upload_files.parquet")
+    assert jobs.stream_upload_profiles(spark, str(tmp_path)).where("profiled").count() == 3
+    outcomes = spark.read.parquet(jobs._stream_root(spark, str(tmp_path), "uploads") + "/outcomes")
+    assert outcomes.select("batch_id").distinct().count() == 1
+
+
 def test_latest_per_key_is_order_free(spark):
     df = spark.createDataFrame([(1, 5, "a"), (1, 7, "b"), (1, 7, "b"), (2, 1, "c")], "k int, ts int, v string")
     out = {r["k"]: r["v"] for r in store.latest_per_key(df.repartition(3), ["k"], ["ts"]).collect()}

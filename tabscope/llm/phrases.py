@@ -214,7 +214,8 @@ def _marker(least: int, filter_bits: int) -> Callable:
         first = int(at[0]) >> 3 if len(at) else 0
         bits = np.zeros(((int(at[-1]) >> 3) - first + 1) * 8 if len(at) else 0, dtype=np.uint8)
         bits[at - 8 * first] = 1
-        return pa.table({"first": pa.array([first], pa.int64()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+        return pa.table({"first": pa.array([first], pa.int64()),
+                         "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
     return run
 
 
@@ -246,8 +247,8 @@ def _adder(least: int) -> Callable:
             own = table.filter((pc.field("lang") == lang) & (pc.field("words") == words))
             texts = [x.split(b"\n") for x in own["phrases"].to_pylist()]
             times = joined([unpack(x, len(t)).view(np.int64) for x, t in zip(own["times"].to_pylist(), texts)], np.int64)
-            sums = pa.table({"phrase": pa.array(chain.from_iterable(texts), pa.binary()), "times": times}).group_by("phrase").aggregate([("times", "sum")])
-            sums = sums.filter(pc.field("times_sum") >= least)
+            counts = pa.table({"phrase": pa.array(chain.from_iterable(texts), pa.binary()), "times": times})
+            sums = counts.group_by("phrase").aggregate([("times", "sum")]).filter(pc.field("times_sum") >= least)
             out.append(pa.table({"lang": pa.array([lang] * len(sums), pa.string()), "phrase": sums["phrase"].cast(pa.string()),
                                  "words": pa.array([words] * len(sums), pa.int32()), "times": sums["times_sum"]}))
         return pa.concat_tables(out)

@@ -40,6 +40,24 @@ def test_pearson_and_spearman_match_pandas(spark, frame):
         assert r["r"] == pytest.approx(s[a].rank().corr(s[b].rank()), abs=1e-9)
 
 
+def test_spearman_over_several_blocks(spark, frame, monkeypatch):
+    monkeypatch.setattr(corr, "BLOCK_CELL_BITS", 0)
+    wide = pd.concat([frame] * 9, ignore_index=True)
+    wide["empty"] = np.nan
+    found = corr.reportable_spearman(spark.createDataFrame(wide).coalesce(1)).collect()
+    assert {(r["column1"], r["column2"]) for r in found} == {("x", "y"), ("x", "z"), ("y", "z")}
+    for r in found:
+        s = wide[[r["column1"], r["column2"]]].dropna()
+        assert r["n"] == len(s)
+        assert r["r"] == pytest.approx(s.iloc[:, 0].rank().corr(s.iloc[:, 1].rank()), abs=1e-9)
+
+
+def test_spearman_moves_ranks_by_column_not_by_pair(spark):
+    rows = spark.range(200).selectExpr(*[f"double((id * {k}) % 211) as v{k}" for k in range(1, 13)])
+    cleaned = corr._cleaned(rows, corr.numeric_columns(rows)).selectExpr("*", "0L as block")
+    assert corr._block_ranks(cleaned, range(12), []).count() == 12 * 200
+
+
 def test_spearman_unchanged_by_increasing_transform(spark, frame):
     base = spark.createDataFrame(frame[["x", "y"]])
     moved = spark.createDataFrame(frame[["x", "y"]].assign(y=np.exp(frame["y"])))

@@ -72,3 +72,10 @@ def test_vectors_are_given_by_their_used_slots(spark):
 def test_training_rows_are_dealt_to_several_tasks():
     assert mdl._partitions_for(840_000, 64) == 17
     assert mdl._partitions_for(1_000, 64) == 1
+
+
+def test_wide_training_rows_are_spread_over_the_cores(spark):
+    rows = spark.range(100_000).coalesce(1)
+    cores = spark.sparkContext.defaultParallelism
+    assert mdl._sized(rows, 100_000, 3_000).rdd.getNumPartitions() == cores
+    assert mdl._sized(rows, 100_000, 20).rdd.getNumPartitions() == 1
